@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import density
 from ..operators import probability as prob
 from ..operators import timeseries as ts
 from ..session import run_dir
@@ -176,3 +177,18 @@ def user_ip_conditional_anomalies(spark: SparkSession, data_dir: str, start: str
     scored = prob.score_with_default(scored, pairs, ["user_id", "source_ip"], ["proba_ip_given_user"])
     flagged = scored.filter((F.col("user_proba") < threshold) & (F.col("proba_ip_given_user") < threshold))
     return flagged.select("line_id", "user_id", "date", "source_ip", "user_proba", "proba_ip_given_user")
+
+
+def activity_day_outliers(spark: SparkSession, data_dir: str, eps: float = 0.1, min_samples: int = 20) -> DataFrame:
+    """Unusual days: DBSCAN on min-max scaled daily views, users and addresses.
+
+    Days are keyed by their day number, so clusters are numbered in order of
+    their earliest core day.
+    """
+    days = daily_activity(valid_views(spark, data_dir))
+    feats = ["pages_accessed", "users", "ips"]
+    scaled = density.min_max_scale(days, feats)
+    names = [f"scaled_{c}" for c in feats]
+    keyed = scaled.withColumn("_day", F.unix_date("date").cast("long"))
+    labels = density.dbscan(keyed.select("_day", *names), "_day", names, eps, min_samples)
+    return keyed.join(labels.select("_day", "label"), "_day").select("date", *feats, *names, "label")

@@ -30,6 +30,7 @@ JOBS = {
     "rare_endpoints": A.rare_endpoints,
     "activity_distinct_counts": A.activity_distinct_counts,
     "user_ip_conditional_anomalies": A.user_ip_conditional_anomalies,
+    "activity_day_outliers": A.activity_day_outliers,
 }
 
 
