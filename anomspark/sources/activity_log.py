@@ -28,7 +28,7 @@ def _without_trailing_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     fields = F.split(_without_trailing_cr(F.col("line")), "[ \t]", -1)
 
     def f(i: int) -> Column:
@@ -46,7 +46,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     valid = ((F.size(fields) == 6) & date.isNotNull() & time_ok & user_id.isNotNull()
              & cohort_ok & (ip != ""))
     return lines.select(
-        "line_id", "line",
+        "line_id", "line", *keep,
         F.coalesce(valid, F.lit(False)).alias("_valid"),
         date.alias("date"),
         F.when(time_ok, ts).alias("ts"),
@@ -57,10 +57,13 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_activity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines ``(line_id, line, ...)`` into (typed page views, quarantined lines)."""
-    parsed = _parsed(lines)
-    views = parsed.filter("_valid").select(*[F.col(x.name).cast(x.dataType) for x in PAGE_VIEW_SCHEMA])
+def parse_activity_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines ``(line_id, line, ...)`` into (typed page views, quarantined lines).
+
+    Columns named in ``keep`` (for example ``received_at``) are carried onto the page views.
+    """
+    parsed = _parsed(lines, keep)
+    views = parsed.filter("_valid").select(*[F.col(x.name).cast(x.dataType) for x in PAGE_VIEW_SCHEMA], *keep)
     quarantine = parsed.filter(~F.col("_valid")).select("line_id", "line")
     return views, quarantine
 
