@@ -18,6 +18,7 @@ JOBS = {
     "grocery_density_outliers": G.grocery_density_outliers,
     "grocery_dbscan_sweep": G.grocery_dbscan_sweep,
     "grocery_iqr_outliers": G.grocery_iqr_outliers,
+    "grocery_jdbc_read": G.grocery_jdbc_read,
 }
 
 
@@ -80,3 +81,9 @@ def test_dbscan_matches_brute_force(spark, seed):
     for i, idv in enumerate(ids):
         r = got[int(idv)]
         assert (r.neighbours, r.point_type, r.label) == (counts[i], kinds[i], labels[i])
+
+
+def test_jdbc_read_is_parallel(spark, sf_small):
+    df = G.grocery_jdbc_read(spark, sf_small, num_partitions=3)
+    assert df.rdd.getNumPartitions() == 3
+    assert df.count() == df.select("customer_id").distinct().count()
