@@ -59,11 +59,13 @@ def marginal_and_conditional(df: DataFrame, given: str, target: str, given_proba
     aggs = [F.count(F.lit(1)).alias("_n_pair")]
     if pair_count:
         aggs.append(F.count(F.col(count_present) if count_present else F.lit(1)).alias(pair_count))
-    pairs = df.groupBy(given, target).agg(*aggs)
+    # One pass over the rows: the pair counts.  Everything else derives from
+    # them, so the input is scanned once and the pair aggregate is reused.
+    counted = df.groupBy(given, target).agg(*aggs)
     n_given = F.sum("_n_pair").over(Window.partitionBy(given))
-    pairs = pairs.withColumn(cond_proba, F.col("_n_pair") / n_given).drop("_n_pair")
-    total = row_count(df)
-    givens = df.groupBy(given).agg((F.count(F.lit(1)) / total).alias(given_proba))
+    pairs = counted.withColumn(cond_proba, F.col("_n_pair") / n_given).drop("_n_pair")
+    total = counted.select(F.sum("_n_pair")).scalar()
+    givens = counted.groupBy(given).agg((F.sum("_n_pair") / total).alias(given_proba))
     return givens, pairs
 
 

@@ -16,14 +16,14 @@ from ..operators import probability as prob
 from ..operators import timeseries as ts
 from ..session import run_dir
 from ..sources.access_log import ACCESS_EVENT_SCHEMA, normalize_request, parse_access_lines
-from ..tables import read_table
+from ..tables import read_table, spread
 
 BASELINE_START = "2024-03-04 00:00:00"
 BASELINE_END = "2024-03-13 23:59:59"
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log_lines")
+    return spread(read_table(spark, data_dir, "access_log_lines"))
 
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ from ..operators import probability as prob
 from ..operators import timeseries as ts
 from ..session import run_dir
 from ..sources.activity_log import PAGE_VIEW_SCHEMA, parse_activity_lines
-from ..tables import read_table
+from ..tables import read_table, spread
 
 BASELINE_START = "2023-01-01"
 BASELINE_END = "2023-12-31"
 
 
 def activity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "activity_log_lines")
+    return spread(read_table(spark, data_dir, "activity_log_lines"))
 
 
 def valid_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,31 +29,40 @@ def _without_trailing_cr(line: Column) -> Column:
 
 
 def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    fields = F.split(_without_trailing_cr(F.col("line")), "[ \t]", -1)
-
-    def f(i: int) -> Column:
-        return F.try_element_at(fields, F.lit(i + 1))
-
-    d, t, endpoint, user, cohort, ip = (f(i) for i in range(6))
-    date = F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd"))
-    time_ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    # Stage the work so each expensive expression is computed once per line:
+    # split once, then pick fields, then type them, then validate.  The
+    # partition id is a nondeterministic marker that the validity filter
+    # references, so the optimizer cannot push that filter (and the inlined
+    # split it would drag along) below this projection or below a preceding
+    # redistribution of the raw lines.
+    split = lines.select("line_id", "line", *keep,
+                         F.split(_without_trailing_cr(F.col("line")), "[ \t]", -1).alias("_f"),
+                         F.spark_partition_id().alias("_pid"))
+    fields = split.select("*", F.size("_f").alias("_n"),
+                          *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(f"_{i}") for i in range(6)])
+    d, t, endpoint, user, cohort, ip = (F.col(f"_{i}") for i in range(6))
+    typed = fields.select(
+        "line_id", "line", *keep, "_pid", "_n", "_1", "_2", "_4", "_5",
+        F.when(d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(d, "yyyy-MM-dd")).alias("_date"),
+        t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$").alias("_time_ok"),
+        F.when(user.rlike(_INTEGER), user.try_cast("bigint")).alias("_user"),
+        F.when(cohort.rlike(_INTEGER), cohort.try_cast("bigint")).alias("_cohort"),
+    )
+    date, t = F.col("_date"), F.col("_1")
+    valid = ((F.col("_n") == 6) & date.isNotNull() & F.col("_time_ok") & F.col("_user").isNotNull()
+             & ((F.col("_4") == "") | F.col("_cohort").isNotNull()) & (F.col("_5") != ""))
     ts = F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
                               F.substring(t, 1, 2).cast("int"), F.substring(t, 4, 2).cast("int"),
                               F.substring(t, 7, 2).cast("int"))
-    user_id = F.when(user.rlike(_INTEGER), user.try_cast("bigint"))
-    cohort_id = F.when(cohort.rlike(_INTEGER), cohort.try_cast("bigint"))
-    cohort_ok = (cohort == "") | cohort_id.isNotNull()
-    valid = ((F.size(fields) == 6) & date.isNotNull() & time_ok & user_id.isNotNull()
-             & cohort_ok & (ip != ""))
-    return lines.select(
+    return typed.select(
         "line_id", "line", *keep,
-        F.coalesce(valid, F.lit(False)).alias("_valid"),
+        (F.coalesce(valid, F.lit(False)) & (F.col("_pid") >= 0)).alias("_valid"),
         date.alias("date"),
-        F.when(time_ok, ts).alias("ts"),
-        F.when(endpoint != "", endpoint).alias("endpoint"),
-        user_id.alias("user_id"),
-        cohort_id.alias("cohort_id"),
-        ip.alias("source_ip"),
+        F.when(F.col("_time_ok"), ts).alias("ts"),
+        F.when(F.col("_2") != "", F.col("_2")).alias("endpoint"),
+        F.col("_user").alias("user_id"),
+        F.col("_cohort").alias("cohort_id"),
+        F.col("_5").alias("source_ip"),
     )
 
 
