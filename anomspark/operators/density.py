@@ -90,67 +90,95 @@ def _classify(cand: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def range_counts(queries: DataFrame, targets: DataFrame, feats: Sequence[str], eps: float,
-                 enum_limit: int = 32, max_level: int = 8) -> DataFrame:
+                 enum_limit: int = 16, max_level: int = 10, pair_budget: int | None = None) -> DataFrame:
     """For each query point, the number of targets within ``eps``, per level-0 target cell.
 
     ``queries`` is ``(_qid, feats...)`` and ``targets`` is ``(_tid, feats...)``,
     with no null feature.  Returns ``(_qid, _n0, _n1, ..., cnt)`` where ``_n*``
     are the level-0 cell coordinates of the counted targets and ``cnt > 0``.
+    The result is checkpointed, so callers can reuse it without recomputation.
+
+    Partial cells holding at most ``enum_limit`` points are compared point by
+    point; larger ones are refined.  When all remaining partial cells together
+    need at most ``pair_budget`` point comparisons (by default 2.5 million per
+    core of the cluster), they are compared at once and refinement stops early.
     """
     d = len(feats)
     grid = _Grid(d, eps, max_level)
-    ensure_checkpoint_dir(queries.sparkSession)
-    keyed = _with_keys(targets, feats, grid)
-    qpts = queries.select("_qid", *[F.col(f).alias(f"_q{a}") for a, f in enumerate(feats)])
-    q0 = qpts.withColumns({f"_qk{a}": F.floor(F.col(f"_q{a}") / F.lit(grid.s0)).cast("long") for a in range(d)})
+    spark = queries.sparkSession
+    ensure_checkpoint_dir(spark)
+    if pair_budget is None:
+        pair_budget = 2_500_000 * spark.sparkContext.defaultParallelism
+    keyed = _with_keys(targets, feats, grid).persist()
+    qpts = queries.select("_qid", *[F.col(f).alias(f"_q{a}") for a, f in enumerate(feats)]).withColumns(
+        {f"_own{a}": F.floor(F.col(f"_q{a}") / F.lit(grid.s0)).cast("long") for a in range(d)})
+    own = [f"_own{a}" for a in range(d)]
+    # Candidate cells are found per occupied cell, not per point: each occupied
+    # query cell meets the occupied target cells within reach.
     offsets = F.explode(F.array(*[F.array(*[F.lit(o) for o in off])
                                   for off in product(range(-grid.reach, grid.reach + 1), repeat=d)]))
-    q0 = q0.withColumn("_off", offsets)
-    level0 = q0.select("_qid", *[f"_q{a}" for a in range(d)],
-                       *[(F.col(f"_qk{a}") + F.col("_off")[a]).alias(grid.key(0, a)) for a in range(d)])
-    cand = level0.join(_cells(keyed, feats, grid, 0), grid.keys(0), "inner")
+    near = (qpts.select(*own).distinct().withColumn("_off", offsets)
+            .select(*own, *[(F.col(f"_own{a}") + F.col("_off")[a]).alias(grid.key(0, a)) for a in range(d)])
+            .join(_cells(keyed, feats, grid, 0), grid.keys(0), "inner"))
+    cand = qpts.join(near, own, "inner").drop(*own)
 
     def node_cols(level: int) -> list[Column]:
         return [F.shiftright(F.col(grid.key(level, a)), level).alias(f"_n{a}") for a in range(d)]
 
     results = []
     for level in range(max_level + 1):
+        # A reliable checkpoint per level keeps every level's plan short.
         classified = _classify(cand, grid).checkpoint(eager=True)
         full = classified.filter(F.col("_maxd2") <= grid.eps2)
         results.append(full.select("_qid", *node_cols(level), F.col("_cnt").alias("cnt")))
         partial = classified.filter(F.col("_maxd2") > grid.eps2)
         last = level == max_level
+        if not last:
+            pending = partial.agg(F.count_if(F.col("_cnt") > enum_limit).alias("big"),
+                                  F.sum("_cnt").alias("pairs")).first()
+            last = pending["big"] == 0 or (pending["pairs"] or 0) <= pair_budget
         small = partial if last else partial.filter(F.col("_cnt") <= enum_limit)
         pairs = small.select("_qid", *[f"_q{a}" for a in range(d)], *grid.keys(level)).join(
             keyed.select(*grid.keys(level), *[F.col(f).alias(f"_t{a}") for a, f in enumerate(feats)]),
             grid.keys(level), "inner")
         d2 = _sum([(F.col(f"_q{a}") - F.col(f"_t{a}")) * (F.col(f"_q{a}") - F.col(f"_t{a}")) for a in range(d)])
-        results.append(pairs.filter(d2 <= grid.eps2).select("_qid", *node_cols(level), F.lit(1).cast("long").alias("cnt")))
+        results.append(pairs.filter(d2 <= grid.eps2).groupBy("_qid", *node_cols(level)).agg(
+            F.count(F.lit(1)).alias("cnt")))
         if last:
             break
         big = partial.filter(F.col("_cnt") > enum_limit)
-        if big.isEmpty():
-            break
         parents = big.select("_qid", *[f"_q{a}" for a in range(d)],
                              *[F.col(grid.key(level, a)).alias(f"_p{a}") for a in range(d)])
         children = _cells(keyed, feats, grid, level + 1).withColumns(
             {f"_p{a}": F.shiftright(F.col(grid.key(level + 1, a)), 1) for a in range(d)})
         cand = parents.join(children, [f"_p{a}" for a in range(d)], "inner").drop(*[f"_p{a}" for a in range(d)])
     union = reduce(DataFrame.unionByName, results)
-    return union.groupBy("_qid", *[f"_n{a}" for a in range(d)]).agg(F.sum("cnt").alias("cnt"))
+    out = union.groupBy("_qid", *[f"_n{a}" for a in range(d)]).agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
+    keyed.unpersist()
+    return out
 
 
 def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10000) -> DataFrame:
-    """Minimum-label propagation: ``nodes(node, label)`` with ``edges(src, dst)`` -> ``(node, comp)``."""
+    """Connected components: ``nodes(node, label)`` with ``edges(src, dst)`` -> ``(node, comp)``.
+
+    Each round takes the smallest label among a node's neighbours and then
+    jumps to the label of that label (pointer jumping), so the number of rounds
+    grows with the logarithm of the graph's diameter.  Each round's labels are
+    checkpointed to keep the plan short.
+    """
     labels = nodes.select("node", F.col("label").alias("comp")).checkpoint(eager=True)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("comp").alias("offer"))
-        updated = labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("comp"),
-            (F.col("offer") < F.col("comp")).alias("_changed")).checkpoint(eager=True)
+        hop = labels.join(offered.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("hop"), "comp")
+        parent = hop.select(F.col("node").alias("hop"), F.col("hop").alias("hop2"))
+        updated = hop.join(parent, "hop", "left").select(
+            "node", F.least(F.col("hop"), F.coalesce(F.col("hop2"), F.col("hop"))).alias("new"), "comp")
+        updated = updated.select("node", F.col("new").alias("comp"),
+                                 (F.col("new") < F.col("comp")).alias("_changed")).checkpoint(eager=True)
         if updated.filter("_changed").isEmpty():
             return updated.drop("_changed")
         labels = updated.drop("_changed")
@@ -179,7 +207,7 @@ def dbscan(points: DataFrame, id_col: str, feats: Sequence[str], eps: float, min
     core = typed.filter("_core").select("_id", *feats)
     links = range_counts(typed.select(F.col("_id").alias("_qid"), *feats),
                          core.withColumnRenamed("_id", "_tid"), feats, eps)
-    linked = links.select("_qid", *[f"_n{a}" for a in range(d)]).checkpoint(eager=True)
+    linked = links.select("_qid", *[f"_n{a}" for a in range(d)])
     has_core = linked.select(F.col("_qid").alias("_id")).distinct().withColumn("_near_core", F.lit(True))
     typed = typed.join(has_core, "_id", "left")
     point_type = (F.when(F.col("_core"), "core").when(F.coalesce(F.col("_near_core"), F.lit(False)), "border")
