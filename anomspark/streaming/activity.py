@@ -2,8 +2,8 @@
 
 Both jobs keep their working state as partitioned Parquet tables in the shared
 folder: each micro-batch writes its contributions under its own batch
-partition, then rebuilds only the output partitions it touched (dates, or
-hash ranges of users) from all contributions to them.  Replaying a batch after
+partition, then rebuilds only the output partitions it touched (calendar
+months of dates, or hash ranges of users) from all contributions to them.  Replaying a batch after
 a failure rewrites the same partitions, so nothing is lost or counted twice.
 """
 
@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ..operators import timeseries as ts
 from ..sources.activity_log import parse_activity_lines
 from .common import line_stream, path_exists, run_until_drained, write_partitions
 
 DAILY_SCHEMA = StructType([
+    StructField("date", DateType(), True),
     StructField("pages_accessed", LongType(), True),
     StructField("users", LongType(), True),
     StructField("ips", LongType(), True),
-    StructField("date", DateType(), True),
+    StructField("_month", StringType(), True),
 ])
 
 BURST_SCHEMA = StructType([
@@ -47,31 +48,36 @@ def maintain_daily_activity(spark: SparkSession, source: str, out_dir: str, late
     """Daily views, distinct users and distinct addresses, updated as lines arrive.
 
     Lines later than ``lateness_days`` after the end of their date are dropped,
-    so a date's partitions stop changing once that window has passed; each
-    batch reads only the state partitions of the dates it touched.
+    so a month's partitions stop changing once that window has passed; each
+    batch reads only the state partitions of the months it touched.
     """
     pages_path, users_path, ips_path = f"{out_dir}/state/pages", f"{out_dir}/state/users", f"{out_dir}/state/ips"
     daily_path = f"{out_dir}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = counted_lines(parse_activity_lines(batch, keep=("received_at",))[0], lateness_days).persist()
+        views = counted_lines(parse_activity_lines(batch, keep=("received_at",))[0], lateness_days)
+        views = views.withColumn("_month", F.date_format("date", "yyyy-MM")).persist()
         try:
             tag = F.lit(batch_id).cast("long").alias("_batch")
-            pages = views.groupBy("date").agg(F.count("endpoint").alias("pages")).select("*", tag)
-            touched = [r.date for r in pages.select("date").collect()]
-            if not touched:
+            months = [r._month for r in views.select("_month").distinct().collect()]
+            if not months:
                 return
-            write_partitions(pages, pages_path, ["date", "_batch"])
-            write_partitions(views.select("date", "user_id", tag).distinct(), users_path, ["date", "_batch"])
-            write_partitions(views.select("date", "source_ip", tag).distinct(), ips_path, ["date", "_batch"])
-            keep = F.col("date").isin(touched)
-            p = spark.read.parquet(pages_path).filter(keep).groupBy("date").agg(
+            # State is partitioned by calendar month (a batch touches few), and
+            # each output is clustered by month so a batch writes one file per month.
+            pages = views.groupBy("_month", "date").agg(F.count("endpoint").alias("pages")).select("*", tag)
+            write_partitions(pages.repartition("_month"), pages_path, ["_month", "_batch"])
+            for cols, path in ((["date", "user_id"], users_path), (["date", "source_ip"], ips_path)):
+                pairs = views.select("_month", *cols, tag).distinct().repartition("_month")
+                write_partitions(pairs, path, ["_month", "_batch"])
+            keep = F.col("_month").isin(months)
+            p = spark.read.parquet(pages_path).filter(keep).groupBy("_month", "date").agg(
                 F.sum("pages").cast("long").alias("pages_accessed"))
-            u = spark.read.parquet(users_path).filter(keep).groupBy("date").agg(
+            u = spark.read.parquet(users_path).filter(keep).groupBy("_month", "date").agg(
                 F.count_distinct("user_id").alias("users"))
-            i = spark.read.parquet(ips_path).filter(keep).groupBy("date").agg(
+            i = spark.read.parquet(ips_path).filter(keep).groupBy("_month", "date").agg(
                 F.count_distinct("source_ip").alias("ips"))
-            write_partitions(p.join(u, "date").join(i, "date").select(*DAILY_SCHEMA.names), daily_path, ["date"])
+            daily = p.join(u, ["_month", "date"]).join(i, ["_month", "date"]).select(*DAILY_SCHEMA.names)
+            write_partitions(daily.repartition("_month"), daily_path, ["_month"])
         finally:
             views.unpersist()
 
@@ -108,7 +114,7 @@ def maintain_user_daily_bursts(spark: SparkSession, source: str, out_dir: str, s
             touched = [r._part for r in counts.select("_part").distinct().collect()]
             if not touched:
                 return
-            write_partitions(counts, counts_path, ["_part", "_batch"])
+            write_partitions(counts.repartition("_part"), counts_path, ["_part", "_batch"])
             everything = (spark.read.parquet(counts_path).filter(F.col("_part").isin(touched))
                           .groupBy("_part", "user_id", "bucket").agg(F.sum("pages").cast("long").alias("pages")))
             flagged = ts.burst_rows(everything, ["_part", "user_id"], "bucket", "pages", span, weight)
@@ -117,7 +123,7 @@ def maintain_user_daily_bursts(spark: SparkSession, source: str, out_dir: str, s
             markers = spark.createDataFrame([(p,) for p in touched], "_part long").select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in BURST_SCHEMA.fields if f.name != "_part"],
                 "_part")
-            write_partitions(rows.unionByName(markers), bursts_path, ["_part"])
+            write_partitions(rows.unionByName(markers).repartition("_part"), bursts_path, ["_part"])
         finally:
             counts.unpersist()
 
