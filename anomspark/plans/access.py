@@ -138,3 +138,35 @@ def access_size_outliers(spark: SparkSession, data_dir: str, multipliers=(1.5, 3
     events = valid_events(spark, data_dir).select("line_id", F.col("size_mb").alias("value"))
     flagged = out.tukey_outliers(events, [], multipliers)
     return flagged.select("multiplier", "line_id", F.col("value").alias("size_mb"), "lower", "upper", "side")
+
+
+def _after_baseline(end: str = BASELINE_END):
+    return F.col("ts") > F.lit(end).cast("timestamp_ntz")
+
+
+def access_new_ip_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events after the baseline period from addresses never seen during it.
+
+    New clients are the plainest discrete anomaly: their baseline probability
+    is zero.  The baseline addresses are anti-joined, so the address table is
+    never collected.
+    """
+    events = valid_events(spark, data_dir)
+    known = events.filter(in_baseline()).select("ip").distinct()
+    fresh = events.filter(_after_baseline()).join(known, "ip", "left_anti")
+    return fresh.select("line_id", "ip", "ts", "status", "request")
+
+
+def access_new_status_for_known_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events after the baseline period from known addresses with a status they never had in it.
+
+    Catches clients that start failing (new 403, 500 or 502 responses) even
+    when the address itself is common.
+    """
+    events = valid_events(spark, data_dir)
+    base = events.filter(in_baseline())
+    known_ips = base.select("ip").distinct()
+    known_pairs = base.select("ip", "status").distinct()
+    later = events.filter(_after_baseline()).join(known_ips, "ip", "left_semi")
+    fresh = later.join(known_pairs, ["ip", "status"], "left_anti")
+    return fresh.select("line_id", "ip", "ts", "status", "request")

@@ -24,6 +24,8 @@ JOBS = {
     "access_ip_hourly_bursts": AC.access_ip_hourly_bursts,
     "access_ip_status_counts": AC.access_ip_status_counts,
     "access_size_outliers": AC.access_size_outliers,
+    "access_new_ip_events": AC.access_new_ip_events,
+    "access_new_status_for_known_ip": AC.access_new_status_for_known_ip,
 }
 
 
