@@ -85,3 +85,21 @@ def test_histogram_constant_column(spark):
     rows = profile.histogram(df, ["x"]).orderBy("bin").collect()
     assert len(rows) == 10 and rows[0].lower == 4.5 and rows[-1].upper == 5.5
     assert sum(r["count"] for r in rows) == 2
+
+
+@pytest.mark.parametrize("accuracy", [50, 1_000_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    big = rng.integers(0, 5000, 20000).astype(float)  # many repeated values
+    small = np.array([3.0, 1.0, 2.0])
+    rows = [("a", float(v)) for v in big] + [("b", float(v)) for v in small] + [("c", None)]
+    df = spark.createDataFrame(rows, "column string, value double")
+    got = {r.column: r._q for r in out.exact_quantiles(df, ["column"], [0.25, 0.5, 0.75], accuracy=accuracy).collect()}
+    for key, vals in (("a", big), ("b", small)):
+        want = np.quantile(vals, [0.25, 0.5, 0.75])
+        assert got[key] == pytest.approx(list(want), rel=1e-12)
+    assert "c" not in got
+    whole = out.exact_quantiles(df.filter("column = 'a'").drop("column"), [], [0.1, 0.9], accuracy=accuracy).collect()
+    assert whole[0]._q == pytest.approx(list(np.quantile(big, [0.1, 0.9])), rel=1e-12)
