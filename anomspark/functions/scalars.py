@@ -43,3 +43,16 @@ def right_closed_band(x: Column, edges: Sequence[Column]) -> Column:
         cond = (x > edges[i - 1]) & (x <= edges[i])
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr
+
+
+def month_name(date: Column) -> Column:
+    """Full English month name ("January"); ``monthname`` would give the abbreviation."""
+    return F.date_format(date, "MMMM")
+
+
+def banded(x: Column, edges: Sequence[Column], include_lowest: bool = False) -> Column:
+    """:func:`right_closed_band`, optionally putting the lowest edge itself in the first band."""
+    band = right_closed_band(x, edges)
+    if include_lowest:
+        band = F.when(x == edges[0], F.lit(1)).otherwise(band)
+    return band
