@@ -205,9 +205,23 @@ def dbscan(points: DataFrame, id_col: str, feats: Sequence[str], eps: float, min
         "neighbours", F.coalesce(F.col("neighbours"), F.lit(0)).cast("long"))
     typed = typed.withColumn("_core", F.col("neighbours") >= min_samples).checkpoint(eager=True)
     core = typed.filter("_core").select("_id", *feats)
-    links = range_counts(typed.select(F.col("_id").alias("_qid"), *feats),
-                         core.withColumnRenamed("_id", "_tid"), feats, eps)
-    linked = links.select("_qid", *[f"_n{a}" for a in range(d)])
+    # Which level-0 cells hold a core point within reach of each point?  For
+    # cells whose points are all core, the neighbour counts above already say
+    # so; only cells mixing core and non-core points are counted again,
+    # against their core points alone.
+    nkeys = [f"_n{a}" for a in range(d)]
+    cell_of = [F.floor(F.col(f) / F.lit(grid.s0)).cast("long").alias(f"_n{a}") for a, f in enumerate(feats)]
+    cell_stats = typed.select(*cell_of, "_core").groupBy(*nkeys).agg(
+        F.count(F.lit(1)).alias("_pts"), F.count_if("_core").alias("_cores"))
+    all_core = cell_stats.filter(F.col("_pts") == F.col("_cores")).select(*nkeys)
+    mixed = cell_stats.filter((F.col("_cores") > 0) & (F.col("_cores") < F.col("_pts"))).select(*nkeys)
+    linked = counts.join(all_core, nkeys, "left_semi").select("_qid", *nkeys)
+    core_mixed = core.select("_id", *feats, *cell_of).join(mixed, nkeys, "left_semi").select("_id", *feats)
+    if not core_mixed.isEmpty():
+        links = range_counts(typed.select(F.col("_id").alias("_qid"), *feats),
+                             core_mixed.withColumnRenamed("_id", "_tid"), feats, eps)
+        linked = linked.unionByName(links.select("_qid", *nkeys))
+    linked = linked.checkpoint(eager=True)
     has_core = linked.select(F.col("_qid").alias("_id")).distinct().withColumn("_near_core", F.lit(True))
     typed = typed.join(has_core, "_id", "left")
     point_type = (F.when(F.col("_core"), "core").when(F.coalesce(F.col("_near_core"), F.lit(False)), "border")
