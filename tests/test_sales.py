@@ -94,10 +94,13 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(5)
     big = rng.integers(0, 5000, 20000).astype(float)  # many repeated values
     small = np.array([3.0, 1.0, 2.0])
-    rows = [("a", float(v)) for v in big] + [("b", float(v)) for v in small] + [("c", None)]
+    single = np.array([7.5])
+    flat = np.full(3000, 2.0)
+    rows = ([("a", float(v)) for v in big] + [("b", float(v)) for v in small] + [("c", None)]
+            + [("d", float(v)) for v in single] + [("e", float(v)) for v in flat] + [("e", None)])
     df = spark.createDataFrame(rows, "column string, value double")
     got = {r.column: r._q for r in out.exact_quantiles(df, ["column"], [0.25, 0.5, 0.75], accuracy=accuracy).collect()}
-    for key, vals in (("a", big), ("b", small)):
+    for key, vals in (("a", big), ("b", small), ("d", single), ("e", flat)):
         want = np.quantile(vals, [0.25, 0.5, 0.75])
         assert got[key] == pytest.approx(list(want), rel=1e-12)
     assert "c" not in got
