@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anomspark.llm import fingerprints, passages
+from anomspark.llm.decontamination import leaked_items
+from anomspark.llm.packing import packed_sequences
+from anomspark.llm.tokens import tokenizer_path
 from anomspark.llm.toxicity import toxicity_scores
 from anomspark.tables import read_table
 
@@ -28,3 +31,15 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scores = toxicity_scores(read_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold half or more of a benchmark item, also with other numbers, names or units."""
+    return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of 2048-token sequences, neighbours along a Hilbert curve together."""
+    pieces = packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
