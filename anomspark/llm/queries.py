@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from anomspark.llm import fingerprints, passages
 from anomspark.llm.decontamination import leaked_items
+from anomspark.llm.main_text import main_texts
 from anomspark.llm.packing import packed_sequences
+from anomspark.llm.sharding import balanced_shards
+from anomspark.llm.token_counts import token_counts
+from anomspark.llm.token_files import read_token_files, write_token_files
 from anomspark.llm.tokens import tokenizer_path
 from anomspark.llm.toxicity import toxicity_scores
+from anomspark.llm.vector_links import linked_vectors
+from anomspark.session import run_dir
 from anomspark.tables import read_table
 
 
@@ -43,3 +49,33 @@ def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes, tokens and rows; the law that holds is that of bytes."""
+    shards = balanced_shards(read_table(spark, data_dir, "documents"), shards=8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document, and whether it has more than 4096 tokens."""
+    counts = token_counts(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as Huffman-coded files and list what the files hold."""
+    path = run_dir(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and the one to keep of each linked group."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
