@@ -25,7 +25,10 @@ def cut(df: DataFrame) -> DataFrame:
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text, as ``doc_id`` and ``text``, so that no other column can clash."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col) if docs.schema[text_col].dataType == T.StringType() else F.col(text_col).cast("string")
+    # A column that already has its name is taken as it is, so that Spark knows equal exchanges again.
+    return docs.select(F.col(id_col) if id_col == "doc_id" else F.col(id_col).alias("doc_id"),
+                       text if text_col == "text" else text.alias("text"))
 
 
 def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
@@ -51,6 +54,24 @@ def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
     return texts.select("doc_id", "text").mapInArrow(run, schema)
 
 
+_kept: dict = {}
+
+
+def kept_in_worker(key, make: Callable[[], object]):
+    """An object that a Python worker makes once and keeps for its later tasks, until another one is asked for."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def drop_newest(cache: dict, most: int) -> None:
+    """Halve a cache of over ``most`` words; frequent words were met first, so the newest go."""
+    if len(cache) > most:
+        for word in list(cache)[most // 2:]:
+            del cache[word]
+
+
 def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one link from every linked id to the smallest id it reaches through them."""
     ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

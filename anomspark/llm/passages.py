@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anomspark.llm.common import texts_of
+from anomspark.llm.common import drop_newest, kept_in_worker, texts_of
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 class _WordHashes(dict):
@@ -20,15 +20,11 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh64_intdigest
 
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+        drop_newest(self, KEPT_WORDS)
         self[word] = value = xxh64_intdigest(word)
         return value
 
 
-_hashes = _WordHashes()
-
-
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
@@ -42,7 +38,8 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     """Hashes of all windows of ``length`` words, by start, made by doubling and one overlapping step."""
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    known = kept_in_worker("word hashes", _WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if len(words) < length:
         return hashes[:0]
     reached = 1
@@ -118,8 +115,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lengths = [min(first_length, window)]
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
-    texts = texts_of(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    copies = _later_copies(texts.where("doc_id is not null"))
+    texts = texts_of(docs, id_col, text_col)
+    nameless, texts = texts.where("doc_id is null"), texts.where("doc_id is not null")
+    copies = _later_copies(texts)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Every step below reads the texts from this one exchange.
     texts = texts.repartition(partitions, "doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left")
@@ -133,7 +131,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for level, length in enumerate(lengths):
         before = lengths[level - 1] if level else None
         source = texts if repeated is None else _with_values(texts, repeated)
-        source = source.where("is_copy is null and doc_id is not null" + (" and found is not null" if level else ""))
+        source = source.where("is_copy is null" + (" and found is not null" if level else ""))
 
         def look_up(doc_id, text, *found, length=length, before=before) -> pa.RecordBatch | None:
             words = words_of(text.as_py())
@@ -183,4 +181,5 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                 "n_removed": [n - int(keep.sum())], "kept": [kept.decode()]})
 
     source = _with_values(texts, repeated).select("doc_id", "text", "is_copy", "found")
-    return _each(source, strip, "doc_id long, n_words long, n_removed long, kept string")
+    nameless = nameless.selectExpr("doc_id", "text", "false as is_copy", "cast(null as array<bigint>) as found")
+    return _each(source.unionByName(nameless), strip, "doc_id long, n_words long, n_removed long, kept string")

@@ -4,31 +4,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anomspark.llm.common import map_texts, texts_of
+from anomspark.llm.common import drop_newest, kept_in_worker, map_texts, texts_of
 
 KEPT_WORDS = 600_000
 
 
-@lru_cache(maxsize=2)
 def _processor(path: str):
     from sentencepiece import SentencePieceProcessor
 
     return SentencePieceProcessor(model_file=path)
 
 
-@lru_cache(maxsize=2)
-def _rare(path: str) -> dict[str, int]:
-    """Counts of the words that a worker has encoded itself, kept for its later tasks."""
-    return {}
-
-
 def _single_spaced(text: str) -> bool:
     """Whether the text is words with one space between them; only then are they encoded one by one."""
     return not ("  " in text or text[:1] == " " or text[-1:] == " " or "▁" in text)
@@ -72,7 +64,8 @@ def token_counts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
         dict(zip(words, map(len, _processor(model_file).encode(words, num_threads=1)), strict=True)))
 
     def run(rows: Iterator[str]) -> Iterator[tuple]:
-        frequent, rare, processor = table.value, _rare(model_file), _processor(model_file)
+        frequent = table.value
+        processor, rare = kept_in_worker(model_file, lambda: (_processor(model_file), {}))
         for text in rows:
             if not _single_spaced(text):
                 yield len(text.encode()), len(processor.encode(text))
@@ -80,10 +73,8 @@ def token_counts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
             counts = list(map(frequent.get, parts := text.split(" ")))
             if None in counts:
                 missed = [word for word, n in zip(parts, counts, strict=True) if n is None]
+                drop_newest(rare, KEPT_WORDS)
                 new = list(set(missed).difference(rare))
-                if len(rare) > KEPT_WORDS:
-                    rare.clear()
-                    new = list(set(missed))
                 rare.update(zip(new, map(len, processor.encode(new, num_threads=1)), strict=True))
                 yield len(text.encode()), sum(filter(None, counts)) + sum(map(rare.__getitem__, missed))
             else:

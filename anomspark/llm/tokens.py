@@ -5,15 +5,16 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
+from anomspark.llm.common import drop_newest, kept_in_worker
+
 # Unicode white space, which ends a word for the tokenizers.
 SPACE = "\t-\r \x85\xa0  -     　"
 _two_spaces = re.compile(f"[{SPACE}][{SPACE}]")
 _pieces = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 
 
 class WordEncoder:
@@ -46,8 +47,7 @@ class WordEncoder:
     def _learn(self, words: set) -> None:
         """Encode new words by way of their parts, which other words may share."""
         for known in (self.words, self.parts):
-            if len(known) > KEPT_WORDS:
-                known.clear()
+            drop_newest(known, KEPT_WORDS)
         split = {}
         for word in words.difference(self.words):
             if self.keeps_space:
@@ -80,10 +80,9 @@ class WordEncoder:
             return b"".join([self.words[w] for w in words])
 
 
-@lru_cache(maxsize=4)
 def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a file, kept for its later tasks."""
-    return WordEncoder(path)
+    """The worker's encoder for a file, with the words it has met."""
+    return kept_in_worker(path, lambda: WordEncoder(path))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

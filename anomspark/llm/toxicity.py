@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anomspark.llm.common import cut, map_texts, texts_of
+from anomspark.llm.common import cut, drop_newest, kept_in_worker, map_texts, texts_of
 
 # Letters that a digit or sign can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 SEPARATORS = " .-_*'~"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
 _thrice = re.compile(r"(.)\1\1")
@@ -38,9 +39,9 @@ def character_model(texts: DataFrame, least_share: float = 2e-6) -> dict[tuple[s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
-        for batch in batches:
+        for part in (batch.column("text")[i:i + 1000] for batch in batches for i in range(0, batch.num_rows, 1000)):
             words: Counter = Counter()
-            for text in batch.column("text"):
+            for text in part:
                 words.update((text.as_py() or "").lower().split())
             if not words:
                 continue
@@ -107,8 +108,7 @@ class _Readings(dict):
             found += [part[:n] for n in range(3, min(len(part), 8) + 1)]
         if self.known is not None:
             found = [f for f in found if f in self.known]
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+        drop_newest(self, KEPT_WORDS)
         self[word] = value = tuple(found)
         return value
 
@@ -186,10 +186,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = texts_of(docs, id_col, text_col)
     model = character_model(texts)
     intercept, weights = learn_markers(texts, labels, model, max_documents=max_documents)
-    known = frozenset(weights)
+    known, key = frozenset(weights), uuid.uuid4().hex
 
     def run(rows: Iterator[str]) -> Iterator[tuple]:
-        readings = _Readings(model, known)
+        readings = kept_in_worker(key, lambda: _Readings(model, known))
         for text in rows:
             total = intercept + sum(weights[f] for f in sorted(readings.of(text)))
             yield (1 / (1 + math.exp(-max(-500.0, min(500.0, total)))),)
