@@ -110,25 +110,29 @@ def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
 
     in_block = (Window.partitionBy(*part, "_blk").orderBy("_i")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prev_block = Window.partitionBy(*part).orderBy("_blk").rangeBetween(-1, -1)
+    whole_block = Window.partitionBy(*part, "_blk")
+    blocks_before = Window.partitionBy(*part).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
     history = (Window.partitionBy(*part).orderBy("_blk", "_i")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     scaled = F.pow(rr, -j)
     to_block_end = F.pow(rr, F.lit(k - 1) - j)
+    # The latest earlier block with a value other than 0 outweighs all before it.
+    staged = staged.withColumn("_sums", F.when(F.max(F.abs(x)).over(whole_block) > 0, F.struct(
+        "_blk", F.sum(x * to_block_end).over(whole_block).alias("s1"),
+        F.sum(x * x * to_block_end).over(whole_block).alias("s2"))))
     cols = {
         "_a1": F.sum(x * scaled).over(in_block),
         "_a2": F.sum(x * x * scaled).over(in_block),
-        "_p1": F.sum(x * to_block_end).over(prev_block),
-        "_p2": F.sum(x * x * to_block_end).over(prev_block),
+        "_p": F.last("_sums", ignorenulls=True).over(blocks_before),
         "_mn": F.min(x).over(history),
         "_mx": F.max(x).over(history),
         "_n": F.count(F.lit(1)).over(history),
     }
     staged = staged.withColumns(cols)
-    back = F.pow(rr, j + 1)
-    swx = F.col("_a1") * F.pow(rr, j) + back * F.coalesce(F.col("_p1"), F.lit(0.0))
-    swxx = F.col("_a2") * F.pow(rr, j) + back * F.coalesce(F.col("_p2"), F.lit(0.0))
+    back = F.pow(rr, j + 1 + F.coalesce(k * (F.col("_blk") - F.col("_p._blk") - 1), F.lit(0)))
+    swx = F.col("_a1") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s1"), F.lit(0.0))
+    swxx = F.col("_a2") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s2"), F.lit(0.0))
     sw = (F.lit(1.0) - F.pow(rr, i + 1)) / F.lit(1.0 - r) if r > 0 else F.lit(1.0)
     sww = (F.lit(1.0) - F.pow(rr, 2 * (i + 1))) / F.lit(1.0 - r * r) if r > 0 else F.lit(1.0)
     mean = swx / sw
@@ -138,7 +142,7 @@ def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
            .when(constant, F.lit(0.0))
            .otherwise(F.sqrt(var_biased * sw * sw / (sw * sw - sww))))
     out = staged.withColumn(mean_col, mean).withColumn(std_col, std)
-    return out.drop("_i", "_blk", "_j", "_a1", "_a2", "_p1", "_p2", "_mn", "_mx", "_n")
+    return out.drop("_i", "_blk", "_j", "_a1", "_a2", "_p", "_sums", "_mn", "_mx", "_n")
 
 
 def bollinger(series: DataFrame, keys: Sequence[str], bucket: str, value: str,

@@ -32,8 +32,8 @@ ACCESS_LINE_PATTERN = (
     + _FIELD + ") (" + _FIELD + ") (" + _FIELD + ") (" + _LAST_FIELD + r")\z"
 )
 _GROUPS = 15
-# Joins the captured groups; a control character that does not occur in log text.
-_SEP = "\u0001"
+# Joins the captured groups.  Where the text itself holds it, it is written as two other characters meanwhile.
+_SEP, _ESCAPE = "\u0001", "\u0002"
 
 # English month abbreviations, as written in access-log timestamps.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -74,6 +74,16 @@ def bytes_to_mb(col: Column) -> Column:
     return col / 1024.0 / 1024.0
 
 
+def _escaped(text: Column) -> Column:
+    text = F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "b"))
+    return F.replace(text, F.lit(_SEP), F.lit(_ESCAPE + "a"))
+
+
+def _unescaped(text: Column) -> Column:
+    text = F.replace(text, F.lit(_ESCAPE + "a"), F.lit(_SEP))
+    return F.replace(text, F.lit(_ESCAPE + "b"), F.lit(_ESCAPE))
+
+
 def _month_number(abbrev: Column) -> Column:
     mapping = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
     return F.try_element_at(mapping, F.lower(abbrev))
@@ -83,7 +93,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     # One regex evaluation per line: the groups are rewritten into a
     # separator-joined string and split; later stages only pick and type fields.
     line = F.col("line")
-    joined = F.regexp_replace(line, ACCESS_LINE_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
+    joined = F.regexp_replace(_escaped(line), ACCESS_LINE_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
     # The partition id is a nondeterministic marker referenced by the validity
     # filter, which keeps the optimizer from pushing that filter (with the regex
     # inlined into it) below this projection or a preceding redistribution.
@@ -91,7 +101,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
                          F.spark_partition_id().alias("_pid"))
     parts = split.select(
         "line_id", "line", "_pid",
-        F.coalesce((F.size("_p") == _GROUPS) & ~line.contains(_SEP), F.lit(False)).alias("_m"),
+        F.coalesce(F.size("_p") == _GROUPS, F.lit(False)).alias("_m"),
         *[F.coalesce(F.try_element_at(F.col("_p"), F.lit(i)), F.lit("")).alias(f"_g{i}")
           for i in range(1, _GROUPS + 1)])
 
@@ -114,19 +124,19 @@ def _parsed(lines: DataFrame) -> DataFrame:
     offset_minutes = (g(9).cast("int") * 60 + g(10).cast("int")) * F.when(g(8) == "-", -1).otherwise(1)
     ts = F.timestamp_add("MINUTE", -offset_minutes, local)
     size_ok = (g(13) == "-") | F.col("_size").isNotNull()
-    referrer = strip_quotes(g(14))
+    referrer = strip_quotes(_unescaped(g(14)))
     valid = (F.col("_m") & date.isNotNull() & time_ok & F.col("_status").isNotNull() & size_ok
              & (F.col("_pid") >= 0))
     return typed.select(
         "line_id", "line",
         F.coalesce(valid, F.lit(False)).alias("_valid"),
-        g(1).alias("ip"),
+        _unescaped(g(1)).alias("ip"),
         F.when(F.col("_m") & date.isNotNull() & time_ok, ts).alias("ts"),
-        drop_page_parameter(strip_quotes(g(11))).alias("request"),
+        drop_page_parameter(strip_quotes(_unescaped(g(11)))).alias("request"),
         F.col("_status").alias("status"),
         bytes_to_mb(F.col("_size").cast("double")).alias("size_mb"),
         F.when(referrer != "-", referrer).alias("destination"),
-        strip_quotes(g(15)).alias("request_agent"),
+        strip_quotes(_unescaped(g(15))).alias("request_agent"),
     )
 
 

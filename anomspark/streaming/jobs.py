@@ -16,7 +16,7 @@ from ..sources.access_log import parse_access_lines
 from ..tables import table_path
 from . import activity as activity_streams
 from .ingest import ingest_access_stream, ingest_activity_stream
-from .scoring import fit_and_save_baseline, score_access_stream
+from .scoring import baseline_saved, fit_and_save_baseline, score_access_stream
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -37,7 +37,8 @@ def activity_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
 def access_stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the baseline tables once from the access log, then score the log as a stream."""
     out = out_dir or run_dir(spark, "access_stream_scoring")
-    fit_and_save_baseline(parse_access_lines(access_lines(spark, data_dir))[0], out)
+    if not baseline_saved(spark, out):
+        fit_and_save_baseline(parse_access_lines(access_lines(spark, data_dir))[0], out)
     return score_access_stream(spark, stream_source(data_dir, "access_log_lines"), out)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from ..plans.access import fit_baseline, score_events
 from ..sources.access_log import ACCESS_EVENT_SCHEMA, parse_access_lines
+from ..sources.files import committed
 from .common import line_stream, read_batches, run_until_drained, write_batch_output
 
 SCORED_SCHEMA = StructType([
@@ -18,6 +19,11 @@ SCORED_SCHEMA = StructType([
 ])
 
 
+def baseline_saved(spark: SparkSession, out_dir: str) -> bool:
+    """Whether both baseline tables were written whole; a restarted job then goes on with them."""
+    return all(committed(spark, f"{out_dir}/{name}") for name in ("baseline_ips", "baseline_pairs"))
+
+
 def fit_and_save_baseline(events: DataFrame, out_dir: str) -> None:
     """Fit the address and status-given-address tables and write them under ``out_dir``."""
     ips, pairs = fit_baseline(events)

@@ -20,9 +20,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "anomspark-tests", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false"})
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="anomspark-tests-"))
+                            extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="anomspark-tests-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
