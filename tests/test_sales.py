@@ -106,3 +106,13 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     assert "c" not in got
     whole = out.exact_quantiles(df.filter("column = 'a'").drop("column"), [], [0.1, 0.9], accuracy=accuracy).collect()
     assert whole[0]._q == pytest.approx(list(np.quantile(big, [0.1, 0.9])), rel=1e-12)
+
+
+def test_exact_quantiles_of_columns_with_few_values(spark):
+    """A column with one value, one with three, and one without any row."""
+    df = spark.range(0, 50000, 1, 8).selectExpr("cast(7 as double) as value")
+    assert out.exact_quantiles(df, [], [0.25, 0.75]).first()._q == [7.0, 7.0]
+    few = spark.range(0, 50001, 1, 8).selectExpr("cast(id % 3 as double) as value", "'a' as column")
+    assert out.exact_quantiles(few, ["column"], [0.75, 0.0, 0.5, 1.0]).first()._q == [2.0, 0.0, 1.0, 2.0]
+    empty = out.exact_quantiles(df.filter("value < 0"), [], [0.5]).collect()
+    assert [r._q for r in empty] == [[None]]
