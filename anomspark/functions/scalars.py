@@ -23,6 +23,11 @@ def safe_ratio(numerator: Column, denominator: Column, scale: float = 1.0, decim
     return round_half_even(ratio * F.lit(scale), decimals)
 
 
+def shifted_ratio(x: Column, offset: Column, spread: Column) -> Column:
+    """``(x - offset) / spread``; 0 where the spread is 0, null for a null value."""
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(spread == 0, F.lit(0.0)).otherwise((x - offset) / spread)
+
+
 def map_codes(code: Column, names: Mapping[int, str]) -> Column:
     """Known codes to names; any other code passes through as its text."""
     mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])

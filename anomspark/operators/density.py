@@ -37,6 +37,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.scalars import shifted_ratio
 from ..session import ensure_checkpoint_dir
 
 
@@ -263,6 +264,5 @@ def min_max_scale(df: DataFrame, cols: Sequence[str], prefix: str = "scaled_") -
     out = {}
     for i, c in enumerate(cols):
         x, lo, hi = F.col(c).cast("double"), stats[f"mn{i}"], stats[f"mx{i}"]
-        out[f"{prefix}{c}"] = F.when(x.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise(
-            (x - lo) / (hi - lo))
+        out[f"{prefix}{c}"] = shifted_ratio(x, lo, hi - lo)
     return df.withColumns(out)

@@ -1,4 +1,4 @@
-"""Jobs over the course-site activity log: page-view counts, bursts, rare endpoints and summaries.
+"""Jobs over the page-view log of a learning site: page-view counts, bursts, rare endpoints and summaries.
 
 Every job parses the raw ``activity_log_lines`` table (see
 :mod:`anomspark.sources.activity_log`) and keeps only valid rows.
