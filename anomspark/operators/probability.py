@@ -36,9 +36,10 @@ def category_probability(df: DataFrame, col: str, count_col: str = "count", prob
     null bucket sits in the numerator but not the denominator and probabilities
     can sum above one.  ``denominator="rows"`` divides by all rows instead.
     """
-    total = present_count(df, col) if denominator == "present" else row_count(df)
     counts = value_counts(df, col, count_col)
-    return counts.withColumn(proba_col, F.col(count_col) / total)
+    # The total is summed from the counts, so the rows are read once.
+    counted = F.when(F.col(col).isNotNull(), F.col(count_col)) if denominator == "present" else F.col(count_col)
+    return counts.withColumn(proba_col, F.col(count_col) / counts.select(F.sum(counted)).scalar())
 
 
 def rare_values(probabilities: DataFrame, proba_col: str = "proba", threshold: float = 0.01) -> DataFrame:

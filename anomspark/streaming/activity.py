@@ -62,12 +62,12 @@ def maintain_daily_activity(spark: SparkSession, source: str, out_dir: str, late
             months = [r._month for r in views.select("_month").distinct().collect()]
             if not months:
                 return
-            # State is partitioned by calendar month (a batch touches few), and
-            # each output is clustered by month so a batch writes one file per month.
+            # State is partitioned by calendar month (a batch touches few).  Rebalancing
+            # writes one file for a small month and splits a large one over several tasks.
             pages = views.groupBy("_month", "date").agg(F.count("endpoint").alias("pages")).select("*", tag)
-            write_partitions(pages.repartition("_month"), pages_path, ["_month", "_batch"])
+            write_partitions(pages.hint("rebalance", "_month"), pages_path, ["_month", "_batch"])
             for cols, path in ((["date", "user_id"], users_path), (["date", "source_ip"], ips_path)):
-                pairs = views.select("_month", *cols, tag).distinct().repartition("_month")
+                pairs = views.select("_month", *cols, tag).distinct().hint("rebalance", "_month")
                 write_partitions(pairs, path, ["_month", "_batch"])
             keep = F.col("_month").isin(months)
             p = spark.read.parquet(pages_path).filter(keep).groupBy("_month", "date").agg(
@@ -77,7 +77,7 @@ def maintain_daily_activity(spark: SparkSession, source: str, out_dir: str, late
             i = spark.read.parquet(ips_path).filter(keep).groupBy("_month", "date").agg(
                 F.count_distinct("source_ip").alias("ips"))
             daily = p.join(u, ["_month", "date"]).join(i, ["_month", "date"]).select(*DAILY_SCHEMA.names)
-            write_partitions(daily.repartition("_month"), daily_path, ["_month"])
+            write_partitions(daily.hint("rebalance", "_month"), daily_path, ["_month"])
         finally:
             views.unpersist()
 
@@ -114,7 +114,7 @@ def maintain_user_daily_bursts(spark: SparkSession, source: str, out_dir: str, s
             touched = [r._part for r in counts.select("_part").distinct().collect()]
             if not touched:
                 return
-            write_partitions(counts.repartition("_part"), counts_path, ["_part", "_batch"])
+            write_partitions(counts.hint("rebalance", "_part"), counts_path, ["_part", "_batch"])
             everything = (spark.read.parquet(counts_path).filter(F.col("_part").isin(touched))
                           .groupBy("_part", "user_id", "bucket").agg(F.sum("pages").cast("long").alias("pages")))
             flagged = ts.burst_rows(everything, ["_part", "user_id"], "bucket", "pages", span, weight)
@@ -123,7 +123,7 @@ def maintain_user_daily_bursts(spark: SparkSession, source: str, out_dir: str, s
             markers = spark.createDataFrame([(p,) for p in touched], "_part long").select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in BURST_SCHEMA.fields if f.name != "_part"],
                 "_part")
-            write_partitions(rows.unionByName(markers).repartition("_part"), bursts_path, ["_part"])
+            write_partitions(rows.unionByName(markers).hint("rebalance", "_part"), bursts_path, ["_part"])
         finally:
             counts.unpersist()
 
