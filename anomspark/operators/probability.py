@@ -12,16 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame) -> Column:
-    """Number of rows of ``df`` as a scalar-subquery column."""
-    return df.select(F.count(F.lit(1))).scalar()
-
-
-def present_count(df: DataFrame, col: str) -> Column:
-    """Number of non-null values of ``col`` as a scalar-subquery column."""
-    return df.select(F.count(F.col(col))).scalar()
-
-
 def value_counts(df: DataFrame, cols: str | Sequence[str], count_col: str = "count") -> DataFrame:
     """Rows per distinct value (or value combination); a null value forms its own bucket."""
     cols = [cols] if isinstance(cols, str) else list(cols)
