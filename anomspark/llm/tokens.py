@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 
@@ -17,6 +19,40 @@ _pieces = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 KEPT_WORDS = 400_000
 
 
+# The printable character that stands for each byte in the vocabularies: itself if printable, else one from 256 up.
+_printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: b for b in _printable} | {
+    b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_printable)))}
+
+
+class _Parts(dict):
+    """Ids of the parts that the tokenizer splits words into, from the library's model alone."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        ids = [token.id for token in self.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        drop_newest(self, KEPT_WORDS)
+        self[part] = value = struct.pack(f"<{len(ids)}I", *ids)
+        return value
+
+
+class _Words(dict):
+    """Ids of words, put together from their parts, which other words may share."""
+
+    def __init__(self, parts: _Parts, split: Callable[[str | bytes], list[str]]):
+        super().__init__()
+        self.parts, self.split = parts, split
+
+    def __missing__(self, word: str | bytes) -> bytes:
+        value = b"".join([self.parts[part] for part in self.split(word)])
+        drop_newest(self, KEPT_WORDS)
+        self[word] = value
+        return value
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file, as the library does for the whole text, word by word.
 
@@ -35,34 +71,24 @@ class WordEncoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # A tokenizer that drops white space ignores the space before a word.
         self.keeps_space = bool(self._ids(" "))
-        self.split = regex.compile(
+        split = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+" if self.keeps_space else
-            r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        self.words: dict[str | bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+            r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+
+        def unchanged(word: str) -> list[str]:
+            return [word] if word[1:].isalpha() and word[0] == " " else split(word)
+
+        def lowered(word: bytes) -> list[str]:
+            if word.isascii():
+                return [word.decode().lower()] if word.isalpha() else split(word.decode().lower())
+            # Letter by letter, as the library does: a final sigma stays like any other.
+            return split("".join(map(str.lower, unicodedata.normalize("NFC", word.decode()))))
+
+        self.words = _Words(_Parts(self.tokenizer), unchanged if self.keeps_space else lowered)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: set) -> None:
-        """Encode new words by way of their parts, which other words may share."""
-        for known in (self.words, self.parts):
-            drop_newest(known, KEPT_WORDS)
-        split = {}
-        for word in words.difference(self.words):
-            if self.keeps_space:
-                split[word] = self.split.findall(word)
-            elif word.isascii():
-                split[word] = self.split.findall(word.decode().lower())
-            else:
-                # Letter by letter, as the library does: a final sigma stays like any other.
-                split[word] = self.split.findall("".join(map(str.lower, unicodedata.normalize("NFC", word.decode()))))
-        new = list({p for parts in split.values() for p in parts}.difference(self.parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in split.items():
-            self.words[word] = b"".join([self.parts[p] for p in parts])
-
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
@@ -73,11 +99,7 @@ class WordEncoder:
             words = _pieces.findall(text)
         else:
             words = text.replace(" ", "\0 ").split("\0")
-        try:
-            return b"".join([self.words[w] for w in words])
-        except KeyError:
-            self._learn(set(words))
-            return b"".join([self.words[w] for w in words])
+        return b"".join(map(self.words.__getitem__, words))
 
 
 def word_encoder(path: str) -> WordEncoder:
