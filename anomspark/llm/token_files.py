@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomspark.llm.common import texts_of
+from anomspark.llm.common import cut, texts_of
 from anomspark.llm.tokens import word_encoder
 
 MAX_BITS = 16
@@ -102,38 +102,16 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, id_col: s
     texts = texts_of(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
     end = np.array([end_id], "<u4").tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = word_encoder(tokenizer_file), np.zeros(end_id + 1, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                found = np.bincount(np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4"))
-                if len(found) > len(total):
-                    found[:len(total)] += total
-                    total = found
-                else:
-                    total[:len(found)] += found
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "n": pa.array(total[ids], pa.int64())})
-
-    rows = texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).orderBy("id").collect()
-    ids = np.array([row[0] for row in rows], np.int64)
-    lengths = code_lengths(np.array([row[1] for row in rows], np.int64))
-    spark = docs.sparkSession
-    spark.createDataFrame([(int(i), int(n)) for i, n in zip(ids, lengths, strict=True)], "id long, length int").coalesce(
-        1).write.parquet(f"{path}/codes")
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, book, part = word_encoder(tokenizer_file), Codebook(ids, lengths), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         held: list[bytes] = []
         names: list[int | None] = []
         chunk = size = 0
 
         def flush() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(held), "<u4")
-            payload, checkpoints = book.encode(tokens)
-            return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(
-                (part, chunk, len(tokens), names, [len(x) // 4 for x in held], checkpoints.tolist(), payload), schema,
-                strict=True)], schema=schema)
+            return pa.RecordBatch.from_pydict({
+                "part": [part], "chunk": [chunk], "n_ids": [size], "doc_ids": pa.array([names], pa.list_(pa.int64())),
+                "doc_tokens": [[len(x) // 4 for x in held]], "plain": [pa.compress(b"".join(held), "zstd", asbytes=True)]})
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -146,12 +124,43 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, id_col: s
         if held:
             yield flush()
 
-    schema = pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("n_ids", pa.int64()),
-                        ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
-                        ("checkpoints", pa.list_(pa.int64())), ("payload", pa.binary())])
+    # The codes need the counts of all ids, so the ids are saved first: each text is encoded once.
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
-    texts.repartitionByRange(int(size // task_bytes) + 1, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        encode, CHUNKS).write.parquet(f"{path}/ids")
+    chunks = cut(texts.repartitionByRange(int(size // task_bytes) + 1, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        encode, "part long, chunk long, n_ids long, doc_ids array<long>, doc_tokens array<long>, plain binary"))
+
+    def ids_in(plain: pa.BinaryScalar, n_ids: pa.Int64Scalar) -> np.ndarray:
+        return np.frombuffer(pa.decompress(plain.as_buffer(), 4 * n_ids.as_py(), "zstd"), "<u4")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                found = np.bincount(ids_in(*row), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "n": pa.array(total[ids], pa.int64())})
+
+    rows = chunks.select("plain", "n_ids").mapInArrow(count, "id long, n long").groupBy("id").agg(
+        F.sum("n")).orderBy("id").collect()
+    ids = np.array([row[0] for row in rows], np.int64)
+    lengths = code_lengths(np.array([row[1] for row in rows], np.int64))
+    spark = docs.sparkSession
+    spark.createDataFrame([(int(i), int(n)) for i, n in zip(ids, lengths, strict=True)], "id long, length int").coalesce(
+        1).write.parquet(f"{path}/codes")
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        book = Codebook(ids, lengths)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                payload, checkpoints = book.encode(ids_in(row.column("plain")[0], row.column("n_ids")[0]))
+                yield pa.RecordBatch.from_arrays(
+                    [*row.columns[:-1], pa.array([checkpoints], pa.list_(pa.int64())), pa.array([payload], pa.binary())],
+                    names=[*row.schema.names[:-1], "checkpoints", "payload"])
+
+    chunks.mapInArrow(shorten, CHUNKS).write.parquet(f"{path}/ids")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
