@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from anomspark.llm.common import cut, texts_of
 
 TOKEN = r"[\p{L}\p{N}]+(?:[.,]\p{N}+)*"
-NUMBER, NAME, UNIT = "0", "1", "2"
+# Every digit behind the mark is replaced with the numbers, so no text holds a placeholder of its own.
+MARK = "\ue000"
+NUMBER, NAME, UNIT = (MARK + kind for kind in "012")
+TEMPLATE_TOKEN = rf"(?:{MARK}[012]|[\p{{L}}\p{{N}}])+(?:[.,](?:{NUMBER}|\p{{N}})+)*"
 # Units of measure that may follow a number.
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles mg g kg lb lbs oz gram grams pound pounds "
          "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days "
@@ -17,25 +20,31 @@ MAX_BROADCAST_WINDOWS = 500_000
 
 
 def template(text: Column) -> Column:
-    """Lower-case tokens of a text with numbers, names and units replaced by 0, 1 and 2.
+    """Lower-case tokens of a text with placeholders for numbers, names and units.
 
     A name is a capitalised word that does not begin a sentence.  Each
     placeholder stands for one token, so positions are those of the plain text.
     """
     numbers = F.regexp_replace(text, r"(?<!\p{L})\p{N}+(?:[.,]\p{N}+)*", NUMBER)
     names = F.regexp_replace(numbers, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*", NAME)
-    units = F.regexp_replace(names, rf"(?<=\b{NUMBER} ?)(?:{'|'.join(sorted(set(UNITS)))})\b", UNIT)
-    return F.regexp_extract_all(F.lower(units), F.lit(TOKEN), F.lit(0))
+    units = F.regexp_replace(names, rf"(?<={NUMBER} ?)(?:{'|'.join(sorted(set(UNITS)))})\b", UNIT)
+    return F.regexp_extract_all(F.lower(units), F.lit(TEMPLATE_TOKEN), F.lit(0))
 
 
 def plain_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0))
 
 
-def _windows(tokens: str, lengths: list[int]) -> Column:
-    """Position and hash of every window of ``lengths`` tokens."""
-    parts = [F.expr(f"""if(size({tokens}) >= {n}, transform(sequence(0, size({tokens}) - {n}),
-                        i -> xxhash64(slice({tokens}, i + 1, {n}))), cast(array() as array<bigint>))""") for n in lengths]
+def readings(text: Column) -> Column:
+    """The token lists by which a text is compared: word for word, and as a template."""
+    return F.array(plain_tokens(text), template(text))
+
+
+def _windows(lengths: list[int]) -> Column:
+    """Position of every window of ``lengths`` tokens, and its hashes in all readings."""
+    parts = [F.expr(f"""if(size(readings[0]) >= {n}, transform(sequence(0, size(readings[0]) - {n}), i -> struct(i as at,
+                        array_distinct(transform(readings, r -> xxhash64(slice(r, i + 1, {n})))) as hashes)),
+                        cast(array() as array<struct<at: int, hashes: array<bigint>>>))""") for n in lengths]
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
@@ -44,11 +53,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  window: int = 8, min_share: float = 0.5) -> DataFrame:
     """Documents that hold at least ``min_share`` of a benchmark item, word for word or re-parameterised.
 
-    Documents and items are turned into templates (see ``template``) and joined
-    on their windows of ``window`` tokens.  A window needs at least half its
-    tokens outside placeholders.  Where an item has placeholders, the values in
-    the document must fit it: one value of the item always becomes the same
-    value of the document.
+    Documents and items are joined on their windows of ``window`` tokens, both
+    word for word and as templates (see ``template``).  A window of a template
+    needs at least half its tokens outside placeholders.  Where a template has
+    placeholders, the values in the document must fit an item with that
+    template: one value of the item always becomes the same value of the
+    document.  Only numbers of one digit are free, as they are often equal by
+    chance.
 
     Returns one row per pair found: ``doc_id``, ``item_id`` (the smallest, if
     items have the same template), ``n_tokens`` of the item, ``n_matched`` and
@@ -56,39 +67,46 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     window are compared whole; empty ones and null texts match nothing.  Rows
     without an id are compared like others but cannot be told apart.
     """
-    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).cast("string").alias("item"))
-    items = items.withColumn("tokens", template(F.col("item"))).where("size(tokens) > 0").groupBy("tokens").agg(
-        F.min_by("item", "item_id").alias("item"), F.min("item_id").alias("item_id"))
-    items = cut(items.withColumn("values", plain_tokens(F.col("item"))).withColumn(
-        "length", F.least(F.size("tokens"), F.lit(window))).drop("item"))
+    read = benchmark.select(F.col(item_id_col).alias("least_id"), readings(F.col(item_text_col).cast("string")).alias("readings"))
+    # Where each value stands first tells which values are equal.
+    equal = "transform(readings[0], (v, i) -> if(v rlike '^[0-9]$', i + 1, array_position(readings[0], v)))"
+    every = cut(read.where("size(readings[0]) > 0").select(
+        "least_id", "readings", F.expr("slice(readings, 2, size(readings))").alias("templates"), F.expr(equal).alias("equal")))
+    items = cut(every.groupBy("templates").agg(F.min("least_id").alias("item_id"), F.collect_set("equal").alias("patterns")).withColumn(
+        "length", F.least(F.size(F.col("templates")[0]), F.lit(window))))
     lengths = sorted(row[0] for row in items.select("length").distinct().collect()) or [window]
-    literal = f"size(filter(slice(tokens, start + 1, length), t -> t not in ('{NUMBER}', '{NAME}', '{UNIT}')))"
-    wanted = cut(items.select("item_id", "tokens", "length", F.explode(F.expr(
-        "sequence(0, size(tokens) - length)")).alias("start")).where(f"2 * {literal} >= length").select(
-        "item_id", "start", F.expr("xxhash64(slice(tokens, start + 1, length))").alias("hash")))
+    placeholder = f"in ('{NUMBER}', '{NAME}', '{UNIT}')"
+    # A reading that equals the one before in a window adds nothing there.
+    part = "slice(readings[r], start + 1, length)"
+    useful = f"""(r = 0 and {part} = slice(readings[1], start + 1, length)) or (r > 0 and {part} <> slice(readings[r - 1], start + 1, length)
+                 and 2 * size(filter({part}, t -> t {placeholder})) <= length)"""
+    wanted = cut(every.join(items, "templates").select("item_id", "readings", "length", F.explode(F.expr(
+        "sequence(0, size(readings[0]) - length)")).alias("start")).select("*", F.explode(F.expr(
+            "sequence(0, size(readings) - 1)")).alias("r")).where(useful).select(
+        "item_id", "start", "r", F.expr(f"xxhash64({part})").alias("hash")).distinct())
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
     texts = texts_of(docs, id_col, text_col)
-    tokens = texts.select("doc_id", template(F.col("text")).alias("tokens"))
-    windows = tokens.select("doc_id", F.posexplode(_windows("tokens", lengths)).alias("at", "hash"))
+    windows = texts.select("doc_id", readings(F.col("text")).alias("readings")).select(
+        "doc_id", F.inline(_windows(lengths))).select("doc_id", "at", F.explode("hashes").alias("hash"))
     hits = windows.join(wanted, "hash")
     # The shift between both texts tells apart several copies of an item in one document.
-    runs = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("start")).alias("shift")).agg(
+    runs = hits.groupBy("doc_id", "item_id", "r", (F.col("at") - F.col("start")).alias("shift")).agg(
         F.collect_set("start").alias("starts")).join(items, "item_id")
     covered = F.expr("""array_distinct(flatten(transform(starts, s -> sequence(s, s + length - 1))))""")
     runs = runs.withColumn("covered", covered)
-    slots = f"filter(covered, p -> tokens[p] in ('{NUMBER}', '{NAME}', '{UNIT}'))"
-    runs = cut(runs.select("doc_id", "item_id", "shift", "covered", F.size("tokens").alias("n_tokens"),
-                           F.expr(f"transform({slots}, p -> struct(p, values[p] as value))").alias("slots")))
+    slots = f"if(r = 0, cast(array() as array<int>), filter(covered, p -> get(templates[greatest(r, 1) - 1], p) {placeholder}))"
+    runs = cut(runs.select("doc_id", "item_id", "shift", "covered", F.size(F.col("templates")[0]).alias("n_tokens"),
+                           F.expr(slots).alias("slots")))
 
     plain = runs.where("size(slots) = 0")
     filled = runs.where("size(slots) > 0")
     values = texts.join(filled.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", plain_tokens(F.col("text")).alias("found"))
-    pairs = "array_distinct(transform(slots, s -> struct(s.value, get(found, s.p + shift))))"
-    fitting = filled.join(values, "doc_id").where(
-        f"size({pairs}) = size(array_distinct(transform(slots, s -> s.value)))").drop("found")
+    fits = """exists(patterns, e -> size(array_distinct(transform(slots, p -> struct(get(e, p), get(found, p + shift)))))
+                                    = size(array_distinct(transform(slots, p -> get(e, p)))))"""
+    fitting = filled.join(values, "doc_id").join(items.select("item_id", "patterns"), "item_id").where(fits).select(*plain.columns)
     matched = plain.unionByName(fitting).groupBy("doc_id", "item_id", "n_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long").alias("n_matched"))
     return matched.withColumn("share", F.col("n_matched") / F.col("n_tokens")).where(F.col("share") >= min_share)

@@ -97,6 +97,20 @@ def test_leaks_are_found_with_other_values(spark, empty):
     assert leaked_items(docs, items.where("false")).count() == 0
 
 
+def found_leaks(spark, items: list[str], texts: list[str]) -> set[int]:
+    """Numbers of the texts in which an item is found."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"] for r in leaked_items(docs, benchmark).collect()}
+
+
+def test_leaks_fit_any_item_of_a_template(spark):
+    item = "a farmer picks {} apples and {} pears and then sells all of the fruit at the market"
+    texts = [item.format(3, 5), item.format(31, 52), item.format(4, 7)]
+    assert found_leaks(spark, [item.format(22, 22), item.format(31, 52)], texts) == {0, 1, 2}
+    assert found_leaks(spark, [item.format(2, 2)], texts) == {0, 1, 2}
+
+
 def test_sequences_hold_every_id_once(docs, empty, texts):
     from tokenizers import Tokenizer
 
