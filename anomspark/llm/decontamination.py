@@ -78,7 +78,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     placeholder = f"in ('{NUMBER}', '{NAME}', '{UNIT}')"
     # A reading that equals the one before in a window adds nothing there.
     part = "slice(readings[r], start + 1, length)"
-    useful = f"""(r = 0 and {part} = slice(readings[1], start + 1, length)) or (r > 0 and {part} <> slice(readings[r - 1], start + 1, length)
+    useful = f"""r = 0 or ({part} <> slice(readings[r - 1], start + 1, length)
                  and 2 * size(filter({part}, t -> t {placeholder})) <= length)"""
     wanted = cut(every.join(items, "templates").select("item_id", "readings", "length", F.explode(F.expr(
         "sequence(0, size(readings[0]) - length)")).alias("start")).select("*", F.explode(F.expr(

@@ -111,6 +111,11 @@ def test_leaks_fit_any_item_of_a_template(spark):
     assert found_leaks(spark, [item.format(2, 2)], texts) == {0, 1, 2}
 
 
+def test_leaks_rich_in_numbers_are_found_word_for_word(spark):
+    texts = ["Please tell me: What is 12 * 7 + 3? I do not know", "What is 12 * 8 + 3?", "what was it"]
+    assert found_leaks(spark, ["What is 12 * 7 + 3?"], texts) == {0}
+
+
 def test_sequences_hold_every_id_once(docs, empty, texts):
     from tokenizers import Tokenizer
 
