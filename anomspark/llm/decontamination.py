@@ -19,14 +19,16 @@ UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles mg
 MAX_BROADCAST_WINDOWS = 500_000
 
 
-def template(text: Column) -> Column:
+def template(text: Column, any_place: bool = False) -> Column:
     """Lower-case tokens of a text with placeholders for numbers, names and units.
 
-    A name is a capitalised word that does not begin a sentence.  Each
-    placeholder stands for one token, so positions are those of the plain text.
+    A name is a capitalised word that does not begin a sentence, or with
+    ``any_place`` every capitalised word.  Each placeholder stands for one
+    token, so positions are those of the plain text.
     """
     numbers = F.regexp_replace(text, r"(?<!\p{L})\p{N}+(?:[.,]\p{N}+)*", NUMBER)
-    names = F.regexp_replace(numbers, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*", NAME)
+    before = r"(?<![\p{L}\p{N}])" if any_place else r"(?<=[\p{L}\p{N},;] )"
+    names = F.regexp_replace(numbers, rf"{before}\p{{Lu}}\p{{L}}*", NAME)
     units = F.regexp_replace(names, rf"(?<={NUMBER} ?)(?:{'|'.join(sorted(set(UNITS)))})\b", UNIT)
     return F.regexp_extract_all(F.lower(units), F.lit(TEMPLATE_TOKEN), F.lit(0))
 
@@ -36,8 +38,8 @@ def plain_tokens(text: Column) -> Column:
 
 
 def readings(text: Column) -> Column:
-    """The token lists by which a text is compared: word for word, and as a template."""
-    return F.array(plain_tokens(text), template(text))
+    """The token lists by which a text is compared: word for word, and as templates with few and with all possible names."""
+    return F.array(plain_tokens(text), template(text), template(text, any_place=True))
 
 
 def _windows(lengths: list[int]) -> Column:

@@ -116,6 +116,12 @@ def test_leaks_rich_in_numbers_are_found_word_for_word(spark):
     assert found_leaks(spark, ["What is 12 * 7 + 3?"], texts) == {0}
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    item = ("{0} has 5 red apples. {0} eats 2 apples. {0} buys 4 pears. {0} gives 3 away. "
+            "How many fruits does {0} have now?")
+    assert found_leaks(spark, [item.format("Anna")], [item.format("Ben"), "Ben has nothing. Anna has 5 red books."]) == {0}
+
+
 def test_sequences_hold_every_id_once(docs, empty, texts):
     from tokenizers import Tokenizer
 
