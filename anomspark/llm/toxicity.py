@@ -26,7 +26,7 @@ KEPT_WORDS = 300_000
 
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
 _thrice = re.compile(r"(.)\1\1")
-_spelled_out = re.compile(r"(?<!\S)(?:\w[ .\-_*]){3,}\w(?!\w)")
+_spelled_out = re.compile(r"(?<!\S)(?:\w[ .\-_*])+\w(?!\w)")
 
 
 def character_model(texts: DataFrame, least_share: float = 2e-6) -> dict[tuple[str, str], float]:
@@ -69,7 +69,7 @@ def restore(word: str, model: dict[tuple[str, str], float]) -> str:
     once, and a separator between letters may be nothing or a word's end.
     """
     unseen = -14.0
-    paths = {" ": (0.0, "")}
+    read, paths = [], {" ": (0.0, "")}
     for i, char in enumerate(word):
         options = [(letter, -1.0) for letter in LOOKALIKES.get(char, "")]
         if char in SEPARATORS:
@@ -88,7 +88,14 @@ def restore(word: str, model: dict[tuple[str, str], float]) -> str:
                 if end not in new or now > new[end][0]:
                     new[end] = (now, text + letter)
         paths = new
-    return max((score + model.get((last, " "), unseen), text) for last, (score, text) in paths.items())[1]
+        if len(paths) > 1 and i % 1000 == 999:
+            paths = dict([max(paths.items(), key=lambda path: path[1])])
+        if len(paths) == 1:
+            # What all paths share is settled, so the cost grows with the length only.
+            (last, (score, text)), = paths.items()
+            read.append(text)
+            paths = {last: (score, "")}
+    return "".join(read) + max((score + model.get((last, " "), unseen), text) for last, (score, text) in paths.items())[1]
 
 
 class _Readings(dict):
@@ -101,7 +108,7 @@ class _Readings(dict):
     def __missing__(self, word: str) -> tuple[str, ...]:
         plain = _edges.sub("", word.lower())
         if plain and (not plain.isalpha() or _thrice.search(plain)):
-            plain = restore(plain[:100], self.model) if len(plain) <= 100 else plain
+            plain = restore(plain, self.model)
         found = []
         for part in plain.split():
             found.append(part + "$")

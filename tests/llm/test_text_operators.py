@@ -18,7 +18,7 @@ from anomspark.llm.passages import repeated_passages
 from anomspark.llm.sharding import balanced_shards, place
 from anomspark.llm.token_counts import token_counts
 from anomspark.llm.token_files import Codebook, code_lengths, read_token_files, write_token_files
-from anomspark.llm.toxicity import restore, toxicity_scores
+from anomspark.llm.toxicity import _Readings, restore, toxicity_scores
 
 COLUMNS = "doc_id long, text string, bucket string, hash long, size int, id int"
 
@@ -217,6 +217,14 @@ def test_disguised_words_count_as_toxic(spark, empty):
     assert restore("h.e.l.l.o", {}) in ("hello", "helo")
 
 
+def test_spelled_out_words_of_any_length_are_read():
+    # Made-up insult, spelled out within more than 50 letters and as a short word.
+    readings = _Readings({})
+    assert "blorg" in readings.of(" ".join("blorg" + "thequietriver" * 6))
+    assert "zug$" in readings.of("you z u g there")
+    assert len(restore("ab.c" * 50000, {})) == 150000
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
     page = (f"<html><title>T</title><nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div><article><h1>Title</h1><p>{long}"
