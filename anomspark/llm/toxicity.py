@@ -25,7 +25,11 @@ SEPARATORS = " .-_*'~"
 KEPT_WORDS = 300_000
 
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
+_signs = re.escape("".join(c for c in LOOKALIKES if not c.isalnum()))
+_signs_before, _signs_after = re.compile(rf"[{_signs}]*$"), re.compile(rf"[{_signs}]*")
+_twice = re.compile(r"(.)\1")
 _thrice = re.compile(r"(.)\1\1")
+_all_twice = re.compile(r"(?:(.)\1)+")
 _spelled_out = re.compile(r"(?<!\S)(?:\w[ .\-_*])+\w(?!\w)")
 
 
@@ -105,12 +109,25 @@ class _Readings(dict):
         super().__init__()
         self.model, self.known = model, known
 
+    def readings(self, word: str) -> Iterator[str]:
+        """What a word may say: signs at its edges are punctuation or letters, doubled letters are meant or not."""
+        word = word.lower()
+        plain = _edges.sub("", word)
+        start = word.find(plain) if plain else len(word)
+        before, after = _signs_before.search(word[:start])[0], _signs_after.match(word[start + len(plain):])[0]
+        if plain.isalpha() and not _thrice.search(plain):
+            yield plain
+        if plain and (not plain.isalpha() or _twice.search(plain)):
+            yield restore(plain, self.model)
+        if _all_twice.fullmatch(plain):
+            yield plain[::2]
+        # Each edge may hold letters, one letter in several signs, or none.
+        for disguised in {a + plain + b for a in ("", before[-1:], before) for b in ("", after[:1], after)} - {plain}:
+            yield restore(disguised, self.model)
+
     def __missing__(self, word: str) -> tuple[str, ...]:
-        plain = _edges.sub("", word.lower())
-        if plain and (not plain.isalpha() or _thrice.search(plain)):
-            plain = restore(plain, self.model)
         found = []
-        for part in plain.split():
+        for part in {part: None for reading in self.readings(word) for part in reading.split()}:
             found.append(part + "$")
             found += [part[:n] for n in range(3, min(len(part), 8) + 1)]
         if self.known is not None:

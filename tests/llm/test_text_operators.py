@@ -225,6 +225,14 @@ def test_spelled_out_words_of_any_length_are_read():
     assert len(restore("ab.c" * 50000, {})) == 150000
 
 
+def test_signs_at_edges_and_doubled_letters_are_read():
+    # Made-up disguises of made-up insults.
+    readings = _Readings({})
+    for text, word in [("$norf", "snorf"), ("'$norf!'", "snorf"), ("!norf", "inorf"), ("ga$$", "gass"), ("@$$", "ass"),
+                       ("bblloorrgg", "blorg"), ("blorg!", "blorg"), ("$$$norf", "snorf")]:
+        assert word + "$" in readings.of(text)
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
     page = (f"<html><title>T</title><nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div><article><h1>Title</h1><p>{long}"
