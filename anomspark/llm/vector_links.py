@@ -40,9 +40,10 @@ def fit_codebooks(vectors: DataFrame, cells_each: int, min_cosine: float, recall
                   sample_rows: int = 20000) -> tuple[list[np.ndarray], float]:
     """Two codebooks, and how far a search has to go to find the share ``recall`` of vectors at ``min_cosine``.
 
-    Both come from at most ``sample_rows`` vectors.  The reach is measured with
-    made-up partners in random directions at exactly ``min_cosine`` from
-    sampled vectors; closer partners are found more surely.
+    Both come from at most ``sample_rows`` vectors.  The reach is the largest
+    that three kinds of partners of sampled vectors need: their farthest true
+    partners in the sample, and made-up ones at exactly ``min_cosine``, in
+    random directions and in those in which the data vary.
     """
     sample = cut(vectors.orderBy(F.xxhash64("id")).limit(sample_rows).select("id", "vector"))
     x = _matrix(pa.array([row["vector"] for row in sample.select("vector").collect()], pa.list_(pa.float64())))
@@ -57,14 +58,32 @@ def fit_codebooks(vectors: DataFrame, cells_each: int, min_cosine: float, recall
             array_to_vector(part).alias("features"))))
         books.append(np.array(model.clusterCenters()))
     rng = np.random.default_rng(1)
-    x = x[rng.integers(0, len(x), 20000)]
-    away = rng.standard_normal(x.shape)
-    away -= (away * x).sum(axis=1, keepdims=True) * x
-    away /= np.maximum(np.sqrt((away * away).sum(axis=1, keepdims=True)), 1e-12)
-    partner = min_cosine * x + math.sqrt(1 - min_cosine ** 2) * away
+    found = np.concatenate([_farthest_partners(x, at, min_cosine) for at in range(0, min(len(x), 5000), 500)], axis=1)
+    one, other, base = (x[rng.integers(0, len(x), 20000)] for _ in range(3))
+    reaches = [_reach(x[found[0]], x[found[1]], books, recall)] if found.size else []
+    for away in (rng.standard_normal(base.shape), one - other):
+        away -= (away * base).sum(axis=1, keepdims=True) * base
+        away /= np.maximum(np.sqrt((away * away).sum(axis=1, keepdims=True)), 1e-12)
+        reaches.append(_reach(base, min_cosine * base + math.sqrt(1 - min_cosine ** 2) * away, books, recall))
+    return books, max(reaches)
+
+
+def _farthest_partners(x: np.ndarray, at: int, min_cosine: float) -> np.ndarray:
+    """Those of 500 rows from ``at`` on that have a partner in another row, and the farthest such row of each."""
+    cosines = x[at:at + 500] @ x.T
+    rows = np.arange(len(cosines))
+    cosines[rows, at + rows] = 2
+    cosines[cosines < min_cosine] = 2
+    partners = cosines.argmin(axis=1)
+    linked = cosines[rows, partners] < 2
+    return np.stack([at + rows[linked], partners[linked]])
+
+
+def _reach(x: np.ndarray, partners: np.ndarray, books: list[np.ndarray], recall: float) -> float:
+    """How far a search from ``x`` has to go to meet the share ``recall`` of ``partners`` in their own cells."""
     rows = np.arange(len(x))
-    reach = sum(d[rows, p.argmin(axis=1)] for d, p in zip(_distances(x, books), _distances(partner, books), strict=True))
-    return books, float(np.quantile(reach, recall))
+    return float(np.quantile(sum(d[rows, p.argmin(axis=1)] for d, p in zip(
+        _distances(x, books), _distances(partners, books), strict=True)), recall))
 
 
 def _visits(first: np.ndarray, second: np.ndarray, reach: float) -> Iterator[tuple[int, int]]:

@@ -28,3 +28,17 @@ def test_links_match_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(600)] == label.tolist()
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
     assert linked_vectors(df.where("false")).count() == 0
+
+
+def test_links_are_found_where_vectors_vary_unevenly(spark):
+    rng = np.random.default_rng(6)
+    spread = 1 / np.arange(1, 129)
+    rng.shuffle(spread)
+    x, away = rng.standard_normal((2, 3000, 128)) * spread
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.concatenate([x, 0.951 * x + np.sqrt(1 - 0.951 ** 2) * away])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = sum(r["n_links"] for r in linked_vectors(df, rows_per_cell=10).collect())
+    assert found >= 0.999 * ((x @ x.T >= 0.95).sum() - len(x))
