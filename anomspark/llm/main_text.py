@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,13 +19,23 @@ from anomspark.llm.common import map_texts
 HIDDEN = "script style noscript template iframe object svg canvas math textarea select title xmp".split()
 # Elements and class names of what stands around an article.
 AROUND = "nav header footer aside form menu dialog button".split()
-AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|sidebar|menu|nav\w*|"
-    r"breadcrumbs?|header|footer|comments?|respond|replies|share|social|related|newsletter|subscribe|widget)(?:$|[\s_-])", re.I)
+_around = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|sidebar|menu|nav\w*|"
+           r"breadcrumbs?|header|footer|comments?|respond|replies|share|social|related|newsletter|subscribe|widget)")
+# Names made up of these words alone: "cookie-notice", but not "no-sidebar".
+AROUND_NAMES = re.compile(rf"(?<!\S){_around}(?:[_-]+{_around})*(?!\S)", re.I)
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+# Blocks other than paragraphs, beyond which a tag closes no paragraph and no inline element.
+CONTAINERS = (BLOCKS | frozenset(AROUND)) - {"p"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
+# Elements that are never left out for their names.
+NAMED_FREELY = frozenset("html body article main h1 h2 h3 h4 h5 h6 hgroup".split())
+# What an opening tag closes by itself, and the elements beyond which it closes nothing.
+_rows, _cells = ("thead", "tbody", "tfoot"), ("td", "th")
+CLOSED_BY = {"li": (("li",), ("ul", "ol", "menu")), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+             **dict.fromkeys(_cells, (_cells, ("table", "tr"))), "tr": (("tr",), ("table",)),
+             **dict.fromkeys(_rows, (_rows, ("table",)))}
 
 _markup = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(HIDDEN)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
@@ -31,15 +43,61 @@ _markup = re.compile(
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _ends(tags: list[tuple[str, str]]) -> dict[int, int]:
+    """For each opening tag the number of the tag at which its element ends, also where HTML closes it implicitly.
+
+    ``tags`` has "/" or nothing, and the name, of each tag.  Elements that stay open end behind the last one.
+    """
+    ends: dict[int, int] = {}
+    stack: list[int] = []
+    count: Counter = Counter()
+
+    def close(names: tuple[str, ...], limits: Container[str], at: int) -> None:
+        if not any(count[name] for name in names):
+            return
+        for depth in range(len(stack) - 1, -1, -1):
+            name = tags[stack[depth]][1]
+            if name in names:
+                for i in stack[depth:]:
+                    ends[i] = at
+                    count[tags[i][1]] -= 1
+                del stack[depth:]
+                return
+            if name in limits:
+                return
+
+    for at, (closing, tag) in enumerate(tags):
+        if not tag or tag in VOID and tag != "hr":
+            continue
+        block = tag in BLOCKS or tag in AROUND
+        if closing:
+            close((tag,), () if block else CONTAINERS, at)
+            continue
+        if block:
+            close(("p",), CONTAINERS, at)
+        if tag in CLOSED_BY:
+            close(*CLOSED_BY[tag], at)
+        if tag not in VOID:
+            stack.append(at)
+            count[tag] += 1
+    return ends | dict.fromkeys(stack, len(tags))
+
+
 def blocks(html: str, gap: int) -> list[tuple[str, bool]]:
     """The page's blocks in order, without markup, and whether each stands in an article element.
 
     What stands around an article, by its element, class, id or role, becomes
-    one empty block; where an article begins or ends, ``gap`` of them stand.
+    one empty block, unless it holds all articles of the page; where an article
+    begins or ends, ``gap`` of them stand.
     """
     found: list[tuple[str, bool]] = []
     parts: list[str] = []
-    articles, outside, depth, at = 0, "", 0, 0
+    articles, at, skip = 0, 0, 0
+    matches = list(_markup.finditer(html))
+    tags = [(match[2] or "", (match[3] or "").lower()) for match in matches]
+    ends = _ends(tags)
+    # Articles that begin before each tag.
+    begun = [0, *accumulate(not closing and tag in ARTICLE for closing, tag in tags)]
 
     def end() -> None:
         if text := " ".join("".join(parts).split()):
@@ -47,27 +105,25 @@ def blocks(html: str, gap: int) -> list[tuple[str, bool]]:
         parts.clear()
 
     def add(text: str) -> None:
-        if text and not outside:
+        if text:
             parts.append(unescape(text) if "&" in text else text)
 
-    for match in _markup.finditer(html):
-        add(html[at:match.start()])
-        at = match.end()
-        closing, tag, attributes = match[2], (match[3] or "").lower(), match[4]
-        if outside:
-            # Only elements of the same name can end what is left out.
-            if tag == outside:
-                depth += -1 if closing else 1
-                if not depth:
-                    outside = ""
+    for i, (match, (closing, tag)) in enumerate(zip(matches, tags, strict=True)):
+        if i < skip:
             continue
+        if i > skip or not skip:
+            add(html[at:match.start()])
+        at = match.end()
         if tag == "br":
             parts.append(" ")
-        elif not closing and tag not in VOID and tag not in ARTICLE and tag not in ("html", "body") and (
-                tag in AROUND or attributes and any(AROUND_NAMES.search("".join(x)) for x in _names.findall(attributes))):
+        elif not closing and tag not in VOID and (tag in AROUND or match[4] and tag not in NAMED_FREELY and any(
+                AROUND_NAMES.search("".join(x)) for x in _names.findall(match[4]))) and not (
+                begun[ends[i]] - begun[i] == begun[-1] > 0):
             end()
             found.append(("", articles > 0))
-            outside, depth = tag, 1
+            skip = ends[i]
+            if skip == len(tags):
+                return found
         elif tag in BLOCKS or tag in AROUND:
             end()
             if tag in ARTICLE:
@@ -82,9 +138,8 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The page's article, its blocks joined by an empty line.
 
     Text lengths are summed over windows of ``window`` blocks.  The text surges
-    where a sum reaches ``surge`` characters, and dives behind the last long
-    block before the sums fall to nothing; what lies between is kept whole,
-    short blocks included.  A block inside an article element counts as long.
+    where a sum reaches ``surge`` characters, and dives where the sums fall to
+    nothing; what lies between is kept whole, short blocks included.  A block inside an article element counts as long.
     A page that never surges is kept whole.
     """
     found = blocks(html, window)
@@ -95,8 +150,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
         if start is None and total >= surge:
             start = i
         elif start is not None and not total:
-            dive = start + np.flatnonzero(lengths[start:i] >= surge / window)
-            kept[start:dive[-1] + 1 if len(dive) else i] = True
+            kept[start:i] = True
             start = None
     if not kept.any():
         kept[:] = True

@@ -243,3 +243,13 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert main_text("") == "" and main_text("<p>a < b</p>") == "a < b"
     pages = spark.createDataFrame([(1, "u", None), (2, None, "<p>x"), (None, "v", "")], "page_id long, url string, html string")
     assert {(r["page_id"], r["text"]) for r in main_texts(pages).collect()} == {(1, ""), (2, "x"), (None, "")}
+
+
+def test_main_text_keeps_what_only_resembles_surroundings():
+    long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
+    text = f"<h2 id='market-share'>Shares</h2><p>{long}</p><h2 id=related>Related</h2><p>{long}</p><p>End.</p>"
+    whole = f"Shares\n\n{long.strip()}\n\nRelated\n\n{long.strip()}\n\nEnd."
+    assert main_text(f"<div class='content no-sidebar'><article>{text}</article></div>") == whole
+    assert main_text(f"<form class=menu><main>{text}</main></form><div id=comments><p>No!</div>") == whole
+    assert main_text(f"<p class='notice'>Cookies!<div>{text}</div><div class='cookie-notice'>Yes?</div>") == whole
+    assert main_text(f"<ul><li class=ad>Buy<li>One</ul>{text}") == f"One\n\n{whole}"
