@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anomspark.llm.common import cut
 from anomspark.llm.decontamination import leaked_items
 from anomspark.llm.fingerprints import near_duplicates
 from anomspark.llm.packing import packed_sequences
@@ -32,8 +33,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id <> component_id"))
+    """Keep one document with the smallest id of each group of near-duplicates, also where ids repeat."""
+    # The hash tells apart different texts under one id.
+    row = F.when(F.col("doc_id").isNotNull(), F.array("doc_id", F.xxhash64("text")))
+    near = near_duplicates(docs.select(row.alias("row"), "text"), id_col="row", shingle_words=3, max_bits=3)
+    marks = cut(near.where("doc_id is not null").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.first("component_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_row <> _first or _n > 1"))
+    kept = docs.join(marks, row == marks["_row"], "left_anti")
+    repeated = marks.where("_row = _first")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, row == repeated["_row"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +52,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Documents with no word left go.
     """
     changed = repeated_passages(docs, window=20).where("n_removed > 0").select(
-        F.col("doc_id").alias("_changed_id"), F.col("kept").alias("_kept"))
-    joined = docs.join(changed, docs["doc_id"] == changed["_changed_id"], "left").where("_kept is null or _kept <> ''")
+        F.col("doc_id").alias("_changed_id"), F.col("n_words").cast("long").alias("_n_words"), F.col("kept").alias("_kept"))
+    # The number of words tells apart different texts under one id.
+    n_words = F.regexp_count("text", F.lit(r"[^ \t-\r]+")).cast("long")
+    joined = docs.join(changed.dropDuplicates(["_changed_id", "_n_words"]), (docs["doc_id"] == F.col("_changed_id")) & (
+        n_words == F.col("_n_words")), "left").where("_kept is null or _kept <> ''")
     text = F.coalesce("_kept", "text")
     new = {"text": text, "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
         F.length("_kept").cast(docs.schema["n_chars"].dataType))}

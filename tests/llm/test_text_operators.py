@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from anomspark.llm.decontamination import leaked_items
 from anomspark.llm.fingerprints import near_duplicates, simhash
 from anomspark.llm.main_text import main_text, main_texts
@@ -253,3 +254,16 @@ def test_main_text_keeps_what_only_resembles_surroundings():
     assert main_text(f"<form class=menu><main>{text}</main></form><div id=comments><p>No!</div>") == whole
     assert main_text(f"<p class='notice'>Cookies!<div>{text}</div><div class='cookie-notice'>Yes?</div>") == whole
     assert main_text(f"<ul><li class=ad>Buy<li>One</ul>{text}") == f"One\n\n{whole}"
+
+
+def test_documents_with_repeated_ids_stay_once(spark):
+    first, other, shared = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, first), (1, first), (1, first), (2, first), (3, shared), (4, f"{other} {shared}"), (4, f"{other} {shared}"),
+            (4, "another text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(str, once.select("doc_id", "text", "n_chars").collect())) == sorted(
+        map(str, docs.where("doc_id is null or doc_id <> 2").dropDuplicates(["doc_id", "text"]).unionByName(
+            docs.where("doc_id is null").limit(1)).collect()))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs.where("doc_id > 2"), "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in cut) == [(3, shared), (4, "another text"), (4, other), (4, other)]
