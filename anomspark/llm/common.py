@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,12 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made below the shared folder and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text, as ``doc_id`` and ``text``, so that no other column can clash."""
     text = F.col(text_col) if docs.schema[text_col].dataType == T.StringType() else F.col(text_col).cast("string")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from anomspark.llm import fingerprints, passages
 from anomspark.llm.decontamination import leaked_items
+from anomspark.llm.exact_clusters import centroid_clusters, cluster_report
+from anomspark.llm.lexical_search import ranked_documents
 from anomspark.llm.main_text import main_texts
 from anomspark.llm.packing import packed_sequences
 from anomspark.llm.sharding import balanced_shards
+from anomspark.llm.term_fingerprints import compared_with_edits
 from anomspark.llm.token_counts import token_counts
 from anomspark.llm.token_files import read_token_files, write_token_files
 from anomspark.llm.tokens import tokenizer_path
@@ -79,3 +82,20 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings with a cosine of 0.95 or more, and the one to keep of each linked group."""
     return linked_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def term_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it those of a half rewritten copy and of the next document are."""
+    compared = compared_with_edits(read_table(spark, data_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional embeddings after ten rounds, in whole numbers."""
+    return cluster_report(*centroid_clusters(read_table(spark, data_dir, "embeddings"), k=8, rounds=10, length=64))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
