@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +71,7 @@ def parse(fingerprint: str) -> Fingerprint:
     return Fingerprint(data[0], np.frombuffer(data, "<u2", offset=1).reshape(2, SUBSETS))
 
 
-def fingerprint(terms: Iterable[bytes], known: dict[bytes, int]) -> Fingerprint:
+def fingerprint(terms: Sequence[bytes], known: dict[bytes, int]) -> Fingerprint:
     """The fingerprint of a text's terms under a lexicon.
 
     Enough of the lexicon is looked at to leave up to one of the text's terms
@@ -80,11 +80,11 @@ def fingerprint(terms: Iterable[bytes], known: dict[bytes, int]) -> Fingerprint:
     """
     from xxhash import xxh64_intdigest
 
-    terms = set(terms)
-    found = [known[term] for term in terms if term in known]
+    found = set(map(known.get, terms))
+    found.discard(None)
     if len(found) < FEWEST_TERMS:
-        found = list(map(xxh64_intdigest, terms))
-    ordered = np.sort(np.array(found, np.uint64))
+        found = set(map(xxh64_intdigest, terms))
+    ordered = np.sort(np.fromiter(found, np.uint64, len(found)))
     level = max(0, (len(ordered) - 1) // SUBSETS).bit_length()
     rows = np.zeros((2, SUBSETS), np.uint64)
     for row, at in zip(rows, (level, level + 1), strict=True):
