@@ -210,7 +210,7 @@ def _block(texts: DataFrame, items: list[tuple[int, list[bytes]]], k: int, penal
     path = run_dir(spark, "impact_vectors")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     _impact_vectors(counted, weights, documents, total, penalty).repartitionByRange(
-        partitions, F.desc("length")).sortWithinPartitions(F.desc("length")).write.parquet(path)
+        partitions, F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")).write.parquet(path)
     vectors = spark.read.schema("doc_id long, length double, terms array<int>, impacts array<int>").parquet(path)
     ends = vectors.agg(F.percentile_approx("length", [1 - share for share in _BUCKETS], 1000), F.max("length")).first()
     least, above = np.ones(len(items), np.int64), ends[1]
