@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +42,15 @@ def age_from_year(year: Column, as_of: int = 2017) -> Column:
 def right_closed_band(x: Column, edges: Sequence[Column]) -> Column:
     """1-based band of ``x`` among right-closed intervals ``(e0, e1], (e1, e2], ...``.
 
-    The lowest edge itself and nulls get no band; edges must increase.
+    The lowest edge itself and nulls get no band.  Edges that do not increase
+    raise an error once a row is computed; missing edges give no band.
     """
     expr = None
+    rising = reduce(lambda a, b: a & b, [low < high for low, high in zip(edges, edges[1:], strict=False)])
+    first = F.when(~rising, F.raise_error(F.lit("the edges of bands must increase")).cast("int"))
     for i in range(1, len(edges)):
         cond = (x > edges[i - 1]) & (x <= edges[i])
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        expr = (first if expr is None else expr).when(cond, F.lit(i))
     return expr
 
 

@@ -44,14 +44,6 @@ def block_length(span: float) -> int:
     return max(1, int(math.ceil(18.0 * math.log(10.0) / -math.log(r))))
 
 
-def max_band_score(span: float, n: int) -> float:
-    """Largest percent-b a series of ``n`` points can reach, since the band includes the point."""
-    r = ew_ratio(span)
-    sw = sum(r ** k for k in range(n))
-    sww = sum(r ** (2 * k) for k in range(n))
-    return math.sqrt((sw - 1.0) * (1.0 - sww / (sw * sw)))
-
-
 def day_bucket(date_col: Column) -> Column:
     """Days since 1970-01-01."""
     return F.unix_date(date_col).cast("long")
@@ -88,12 +80,13 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], bucket: str, value: str) -
 
 
 def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str, span: float,
-               mean_col: str = "midband", std_col: str = "std") -> DataFrame:
+               mean_col: str = "midband", std_col: str = "std", constant_col: str | None = None) -> DataFrame:
     """Add EW mean and bias-corrected EW deviation at every row of ``series``.
 
     ``series`` holds one row per observed ``(keys, bucket)``; buckets not present
     between a series' first bucket and a row count as zero.  The result has a
     row for each input row only, so callers wanting every step gap-fill first.
+    ``constant_col`` names a column telling whether all steps so far are equal.
     """
     r = ew_ratio(span)
     k = block_length(span)
@@ -142,6 +135,8 @@ def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
            .when(constant, F.lit(0.0))
            .otherwise(F.sqrt(var_biased * sw * sw / (sw * sw - sww))))
     out = staged.withColumn(mean_col, mean).withColumn(std_col, std)
+    if constant_col:
+        out = out.withColumn(constant_col, (F.col("_i") == 0) | constant)
     return out.drop("_i", "_blk", "_j", "_a1", "_a2", "_p", "_sums", "_mn", "_mx", "_n")
 
 
@@ -149,15 +144,17 @@ def bollinger(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
               span: float = 30, weight: float = 3.0) -> DataFrame:
     """EW Bollinger bands: ``midband``, ``ub``, ``lb`` and ``pct_b`` per row.
 
-    ``pct_b = (x - lb) / (ub - lb)`` is null when the deviation is null or zero.
+    ``pct_b = (x - lb) / (ub - lb)`` is null while all steps so far are equal.
+    In a long run of zeros it tends to 0.5, also once the deviation is too
+    small for a double.
     The band includes the point being scored, as in the usual definition.
     """
-    m = ew_moments(series, keys, bucket, value, span, "midband", "_std")
+    m = ew_moments(series, keys, bucket, value, span, "midband", "_std", "_constant")
     std = F.col("_std")
     ub = F.col("midband") + F.lit(weight) * std
     lb = F.col("midband") - F.lit(weight) * std
-    pct_b = F.when(std > 0, (F.col(value) - lb) / (ub - lb))
-    return m.withColumns({"ub": ub, "lb": lb, "pct_b": pct_b}).drop("_std")
+    pct_b = F.when(ub > lb, (F.col(value) - lb) / (ub - lb)).when(~F.col("_constant"), F.lit(0.5))
+    return m.withColumns({"ub": ub, "lb": lb, "pct_b": pct_b}).drop("_std", "_constant")
 
 
 def flag_upper(bands: DataFrame) -> DataFrame:

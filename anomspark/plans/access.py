@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import outliers as out
 from ..operators import probability as prob
 from ..operators import timeseries as ts
-from ..session import run_dir
+from ..session import ensure_checkpoint_dir, run_dir
 from ..sources.access_log import ACCESS_EVENT_SCHEMA, normalize_request, parse_access_lines
 from ..tables import read_table, spread
 
@@ -116,13 +116,17 @@ def access_rarest_requests(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return top.select(rank.cast("int").alias("rank"), "request", "request_count")
 
 
+def ip_hourly_bursts(events: DataFrame, span: float = 30, weight: float = 3.5) -> DataFrame:
+    """Addresses and hours whose number of events breaks the address's own upper EW band."""
+    counts = events.groupBy("ip", ts.hour_bucket(F.col("ts")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    return ts.burst_rows(counts, ["ip"], "bucket", "requests", span, weight)
+
+
 def access_ip_hourly_bursts(spark: SparkSession, data_dir: str, span: float = 30,
                             weight: float = 3.5) -> DataFrame:
     """Hours in which an address made far more requests than its own EW band allows."""
-    events = valid_events(spark, data_dir)
-    counts = events.groupBy("ip", ts.hour_bucket(F.col("ts")).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    flagged = ts.burst_rows(counts, ["ip"], "bucket", "requests", span, weight)
+    flagged = ip_hourly_bursts(valid_events(spark, data_dir), span, weight)
     return flagged.select("ip", ts.bucket_to_hour(F.col("bucket")).alias("hour"), "requests",
                           "midband", "ub", "lb", "pct_b")
 
@@ -140,6 +144,33 @@ def access_size_outliers(spark: SparkSession, data_dir: str, multipliers=(1.5, 3
     return flagged.select("multiplier", "line_id", F.col("value").alias("size_mb"), "lower", "upper", "side")
 
 
+def address_report(events: DataFrame, threshold: float = 0.2, multiplier: float = 3.0) -> DataFrame:
+    """Per address, how often each detector of this module fires; every address keeps its row.
+
+    Each detector's findings are counted per address before they are joined, so
+    a busy crawler is one row on every side.
+    """
+    ips, pairs = fit_baseline(events)
+    seen = events.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        (F.count_if(in_baseline()) == 0).alias("is_new"))
+    sizes = events.select("ip", F.col("size_mb").alias("value"))
+    findings = {"unusual_events": score_events(events, ips, pairs, threshold).filter("is_anomaly"),
+                "burst_hours": ip_hourly_bursts(events),
+                "size_outliers": out.tukey_outliers(sizes, [], [multiplier])}
+    for name, rows in findings.items():
+        seen = seen.join(rows.groupBy("ip").agg(F.count(F.lit(1)).alias(name)), "ip", "left")
+    seen = seen.fillna(0, list(findings))
+    fired = sum(((F.col(name) > 0).cast("int") for name in findings), F.col("is_new").cast("int"))
+    return seen.withColumn("detectors", fired)
+
+
+def access_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which detectors fire for each client address; the log is parsed once and saved for all of them."""
+    ensure_checkpoint_dir(spark)
+    return address_report(valid_events(spark, data_dir).select("ip", "ts", "status", "request", "size_mb").checkpoint())
+
+
 def _after_baseline(end: str = BASELINE_END):
     return F.col("ts") > F.lit(end).cast("timestamp_ntz")
 

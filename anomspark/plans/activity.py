@@ -6,13 +6,13 @@ Every job parses the raw ``activity_log_lines`` table (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import density
 from ..operators import probability as prob
 from ..operators import timeseries as ts
-from ..session import run_dir
+from ..session import ensure_checkpoint_dir, run_dir
 from ..sources.activity_log import PAGE_VIEW_SCHEMA, parse_activity_lines
 from ..tables import read_table, spread
 
@@ -79,6 +79,20 @@ def user_daily_bursts(spark: SparkSession, data_dir: str, span: float = 30, weig
     return _band_columns(flagged, ["user_id"], "date", ts.bucket_to_date)
 
 
+def user_hourly_band_table(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
+    """Per user and gap-filled hour: pages, EW midband, bands and percent-b, to chart a user's day."""
+    filled = ts.fill_gaps(_hourly_counts(valid_views(spark, data_dir), ["user_id"]), ["user_id"], "bucket", "pages")
+    bands = ts.bollinger(filled, ["user_id"], "bucket", "pages", span, weight)
+    return _band_columns(bands, ["user_id"], "hour", ts.bucket_to_hour)
+
+
+def activity_cohort_daily_counts(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
+    """Per cohort and gap-filled day: pages, EW midband, bands and percent-b; views without a cohort are one group."""
+    filled = ts.fill_gaps(_daily_counts(valid_views(spark, data_dir), ["cohort_id"]), ["cohort_id"], "bucket", "pages")
+    bands = ts.bollinger(filled, ["cohort_id"], "bucket", "pages", span, weight)
+    return _band_columns(bands, ["cohort_id"], "date", ts.bucket_to_date)
+
+
 def site_daily_bursts(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.0) -> DataFrame:
     """Days on which site-wide page views broke the upper EW band."""
     counts = _daily_counts(valid_views(spark, data_dir), [])
@@ -117,6 +131,40 @@ def burst_drilldown(spark: SparkSession, data_dir: str, span: float = 30, weight
     return rows.select("line_id", "user_id", "date", "ts", "endpoint", "cohort_id", "source_ip")
 
 
+def burst_report(views: DataFrame, flagged: DataFrame) -> DataFrame:
+    """What users did on their flagged days (``user_id``, ``date``), to tell copying a site from reading much.
+
+    An endpoint is new on the first day its user views it.  First days come
+    from one row per user, endpoint and day, never from a join of the log with itself.
+    """
+    seen = views.filter(F.col("endpoint").isNotNull())
+    days = seen.groupBy("user_id", "endpoint", "date").agg(F.count(F.lit(1)).alias("views"))
+    first = F.min("date").over(Window.partitionBy("user_id", "endpoint"))
+    read = days.withColumn("is_new", F.col("date") == first).join(flagged, ["user_id", "date"], "left_semi").groupBy(
+        "user_id", "date").agg(F.sum("views").alias("pages"), F.count(F.lit(1)).alias("endpoints"),
+                               F.count_if("is_new").alias("new_endpoints"))
+    # Rows of a minute first, so that a shared account's day is added up from few rows.
+    minutes = seen.join(flagged, ["user_id", "date"], "left_semi").groupBy(
+        "user_id", "date", F.date_trunc("minute", "ts").alias("minute"), "source_ip").agg(
+        F.count(F.lit(1)).alias("views"), F.min("ts").alias("first_view"), F.max("ts").alias("last_view"))
+    busiest = minutes.groupBy("user_id", "date", "minute").agg(F.sum("views").alias("views")).groupBy(
+        "user_id", "date").agg(F.max("views").alias("busiest_minute"))
+    times = minutes.groupBy("user_id", "date").agg(F.count_distinct("source_ip").alias("ips"), F.min("first_view").alias("first_view"),
+                                                   F.max("last_view").alias("last_view"))
+    site = days.select("endpoint").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
+    return read.join(busiest, ["user_id", "date"]).join(times, ["user_id", "date"]).select(
+        "user_id", "date", "pages", "endpoints", "new_endpoints", (F.col("endpoints") / site).alias("site_share"), "ips",
+        "busiest_minute", "first_view", "last_view")
+
+
+def user_burst_report(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
+    """A profile of each day on which a user broke their own band; the log is parsed once and saved."""
+    ensure_checkpoint_dir(spark)
+    views = valid_views(spark, data_dir).select("user_id", "date", "ts", "endpoint", "source_ip").checkpoint()
+    flagged = ts.burst_rows(_daily_counts(views, ["user_id"]), ["user_id"], "bucket", "pages", span, weight)
+    return burst_report(views, flagged.select("user_id", ts.bucket_to_date(F.col("bucket")).alias("date")))
+
+
 def daily_activity(views: DataFrame) -> DataFrame:
     """Per observed day: page views, distinct users and distinct source addresses."""
     return views.groupBy("date").agg(

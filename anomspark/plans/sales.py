@@ -8,11 +8,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.scalars import month_name
 from ..operators import outliers as out
 from ..operators import profile
 from ..session import run_dir, shared_dir
 from ..sources import files
-from ..tables import read_table
+from ..tables import read_table, table_path
 
 MEASURES = ["temperature", "rainfall", "flyers", "price", "sales"]
 Z_MEASURES = ["temperature", "rainfall", "flyers", "sales"]
@@ -33,9 +34,14 @@ def sales_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sales_cached_acquire(spark: SparkSession, data_dir: str, location: str | None = None,
                          refresh: bool = False) -> DataFrame:
-    """The sales from a saved copy when one is complete, else fetched, saved and returned."""
+    """The sales from a saved copy when one is complete, else fetched, saved and returned.
+
+    The default copy belongs to the input files as they are now; once they
+    change, another one is made.
+    """
     if location is None:
-        digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+        state = files.file_state(spark, table_path(data_dir, "daily_sales"))
+        digest = hashlib.sha1(repr((data_dir, state)).encode()).hexdigest()[:12]
         location = f"{shared_dir(spark)}/anomspark/cache/daily_sales-{digest}"
     return files.cached_table(spark, location, lambda: daily_sales(spark, data_dir), refresh)
 
@@ -87,6 +93,47 @@ def sales_sigma_outliers(spark: SparkSession, data_dir: str, ks=(2, 3)) -> DataF
     return flagged.select("k", "column", "stand_id", "sale_date", "value", "z")
 
 
+def sales_normal_columns(spark: SparkSession, data_dir: str, critical: float = 5.991) -> DataFrame:
+    """Per stand and measure, whether a Jarque-Bera test lets its values pass as normally distributed.
+
+    Only then do rules of two or three deviations mean what they seem to.  The
+    default ``critical`` value is that of the 5% level.
+    """
+    long = _long(spark, data_dir).filter(F.col("value").isNotNull())
+    varies = F.min("value") < F.max("value")
+    shape = long.groupBy("stand_id", "column").agg(
+        F.count("value").alias("n"), F.when(varies, F.skewness("value")).alias("skewness"),
+        F.when(varies, F.kurtosis("value")).alias("excess_kurtosis"))
+    statistic = F.col("n") / 6 * (F.col("skewness") ** 2 + F.col("excess_kurtosis") ** 2 / 4)
+    return shape.withColumn("jarque_bera", statistic).withColumn(
+        "is_normal", F.coalesce(F.col("jarque_bera") < critical, F.lit(False)))
+
+
+def boxplots(long: DataFrame, by: list[str], multiplier: float = 1.5) -> DataFrame:
+    """The numbers of a box plot of ``value`` per group: quartiles, whiskers, and how many values lie beyond them.
+
+    For a few groups of any size.  A value within 1e-9 of a fence is inside.
+    """
+    present = long.filter(F.col("value").isNotNull())
+    boxes = out.exact_quantiles(present, by, [0.25, 0.5, 0.75]).select(
+        *by, *[F.col("_q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))])
+    reach = F.lit(multiplier) * (F.col("q75") - F.col("q25")) + 1e-9
+    low, high = F.col("value") < F.col("q25") - reach, F.col("value") > F.col("q75") + reach
+    inside = F.when(~low & ~high, F.col("value"))
+    return present.join(F.broadcast(boxes), by).groupBy(*by, "q25", "q50", "q75").agg(
+        F.count(F.lit(1)).alias("count"), F.min(inside).alias("whisker_low"), F.max(inside).alias("whisker_high"),
+        F.count_if(low).alias("low_outliers"), F.count_if(high).alias("high_outliers"))
+
+
+def sales_month_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of each measure in each month of the year, all stands together."""
+    months = daily_sales(spark, data_dir).select(
+        F.month("sale_date").alias("month_number"), month_name(F.col("sale_date")).alias("month"), *MEASURES)
+    plots = boxplots(out.melt(months, ["month_number", "month"], MEASURES), ["month_number", "month", "column"])
+    return plots.select("month_number", "month", "column", "count", "q25", "q50", "q75", "whisker_low", "whisker_high",
+                        "low_outliers", "high_outliers")
+
+
 def repair_sales(sales: DataFrame, multiplier: float = 3.0) -> DataFrame:
     """Absolute flyers; temperatures outside the stand's fences replaced by the previous good day."""
     temps = out.melt(sales, ["stand_id"], ["temperature"])
