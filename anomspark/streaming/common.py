@@ -41,12 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`write_batch_output`, without the batch column (empty before any)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, path: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
+    """All rows written by :func:`write_batch_output` (none before any); ``keep_batch`` adds their batch number."""
     full = StructType(list(schema.fields) + [StructField("_batch", LongType(), True)])
-    return spark.read.schema(full).parquet(path).drop("_batch")
+    rows = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+    return rows if keep_batch else rows.drop("_batch")
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

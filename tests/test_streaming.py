@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -101,3 +102,54 @@ def test_daily_and_bursts_in_chunks(spark, sf_small):
     con = duck_tables(sf_small)
     assert_same_rows(daily, con, query_sql("stream_daily_activity"))
     assert_same_rows(bursts, con, query_sql("user_daily_bursts"))
+
+
+def test_old_days_leave_the_state_of_the_daily_table(spark, sf_small):
+    chunks = _stage_chunks(spark, sf_small, "activity_log_lines", 6)
+    source, out = tempfile.mkdtemp(prefix="anomspark-src-"), run_dir(spark, "test-expiry")
+    oldest = []
+    for upto in (2, 4, 6):
+        _release(chunks, upto, source)
+        SA.maintain_daily_activity(spark, source, out, max_files_per_trigger=1)
+        kept = spark.read.format("statestore").load(f"{out}/_checkpoint").select("key.date")
+        received = spark.read.parquet(source).agg(F.max("received_at")).first()[0].date()
+        oldest.append(kept.agg(F.min("date")).first()[0])
+        # A day is kept while lines may count for it, and as long again for lines out of order.
+        assert (received - oldest[-1]).days <= 2 * 31 + 1
+    assert oldest == sorted(set(oldest))
+
+
+def test_late_lines_correct_all_later_days_of_their_user_only(spark, tmp_path):
+    # Made-up views: user 1 reads 2 pages a day and 40 on day 50, user 2 as many; later, lines for day 40 arrive.
+    def lines(user, day, n, received):
+        return [(None, dt.datetime(2024, 1, 1) + dt.timedelta(days=received),
+                 f"{dt.date(2024, 1, 1) + dt.timedelta(days=day)} 10:00:00 p{i} {user} 1 10.0.0.1") for i in range(n)]
+
+    schema = "line_id long, received_at timestamp_ntz, line string"
+    first = [row for user in (1, 2) for day in range(60) for row in lines(user, day, 40 if day == 50 else 2 + day % 2, day)]
+    source, out = f"{tmp_path}/in", run_dir(spark, "test-late-lines")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(source)
+    before = SA.maintain_user_daily_bursts(spark, source, out).collect()
+    assert sorted((r.user_id, r.pages) for r in before) == [(1, 40), (2, 40)]
+    late = lines(1, 40, 70, 61) + lines(1, 60, 2, 61)
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(source)
+    after = SA.maintain_user_daily_bursts(spark, source, out).collect()
+    assert sorted((r.user_id, r.pages) for r in after) == [(1, 72), (2, 40)]
+    assert {tuple(r) for r in after if r.user_id == 2} == {tuple(r) for r in before if r.user_id == 2}
+    changed = spark.read.parquet(f"{out}/changes").where("_batch > 0").select("user_id").distinct().collect()
+    assert [r.user_id for r in changed] == [1]
+
+
+def test_scoring_goes_on_with_its_baseline_after_late_baseline_lines(spark, sf_small, tmp_path):
+    lines = read_table(spark, sf_small, "access_log_lines").repartition(1)
+    lines.write.parquet(f"{tmp_path}/access_log_lines.parquet")
+    out = run_dir(spark, "test-late-baseline")
+    before = jobs.access_stream_scoring(spark, str(tmp_path), out)
+    known = {(r.ip, r.ip_proba) for r in before.collect()}
+    some = before.where("ip_proba > 0").first().ip
+    # Made-up late lines inside the baseline period: one address never seen before, and many of a known one.
+    text = '{} - - [05/Mar/2024:01:02:03 +0000] "GET /late HTTP/1.1" 200 10 "-" "probe"'
+    late = [(10 ** 9 + i, dt.datetime(2024, 3, 20), text.format("203.0.113.99" if i == 0 else some)) for i in range(50)]
+    spark.createDataFrame(late, lines.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/access_log_lines.parquet")
+    after = jobs.access_stream_scoring(spark, str(tmp_path), out)
+    assert {(r.ip, r.ip_proba) for r in after.collect()} == known | {("203.0.113.99", 0.0)}
