@@ -238,5 +238,5 @@ def activity_day_outliers(spark: SparkSession, data_dir: str, eps: float = 0.1,
     scaled = density.min_max_scale(days, feats)
     names = [f"scaled_{c}" for c in feats]
     keyed = scaled.withColumn("_day", F.unix_date("date").cast("long"))
-    labels = density.dbscan(keyed.select("_day", *names), "_day", names, eps, min_samples)
+    labels = density.dbscan(keyed.select("_day", *names), "_day", names, eps, min_samples, with_counts=False)
     return keyed.join(labels.select("_day", "label"), "_day").select("date", *feats, *names, "label")

@@ -87,3 +87,18 @@ def test_jdbc_read_is_parallel(spark, sf_small):
     df = G.grocery_jdbc_read(spark, sf_small, num_partitions=3)
     assert df.rdd.getNumPartitions() == 3
     assert df.count() == df.select("customer_id").distinct().count()
+
+
+def test_dbscan_of_six_features_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(0.3, 0.02, (60, 6)), rng.normal(0.6, 0.04, (60, 6)), rng.uniform(0, 1, (40, 6)),
+                        np.linspace(0.3, 0.6, 40)[:, None] * np.ones(6)])
+    ids = rng.permutation(len(x)).astype(np.int64)
+    names = list("abcdef")
+    df = spark.createDataFrame([(int(i), *map(float, row)) for i, row in zip(ids, x)], "id long, " + ", ".join(f"{c} double" for c in names))
+    got = {r.id: r for r in density.dbscan(df, "id", names, 0.12, 6).collect()}
+    plain = {r.id: r for r in density.dbscan(df, "id", names, 0.12, 6, with_counts=False).collect()}
+    counts, kinds, labels = _brute_dbscan(x, ids, 0.12, 6)
+    for i, idv in enumerate(ids):
+        assert tuple(got[int(idv)])[1:] == (counts[i], kinds[i], labels[i])
+        assert tuple(plain[int(idv)])[1:] == (kinds[i], labels[i])
