@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anomspark.operators.graph import components
 from anomspark.session import ensure_checkpoint_dir
 
 
@@ -96,30 +97,6 @@ def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[linked], ids[label[linked]]
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """The smallest id reachable from each linked id: columns ``id`` and ``component_id``.
-
-    ``edges`` has long columns ``a`` and ``b``.  Every round points each id's
-    neighbours at the smallest of them, first for larger neighbours, then for
-    smaller ones, until the links form stars around the smallest ids.  Ids
-    that stand in no link, or only in one with themselves, are not returned.
-    """
-    edges = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        mark = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if mark == before or not mark[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct())
-        before = mark
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = cut(small.unionByName(least.withColumnRenamed("low", "b")).distinct())
-
-
 def meeting_blocks(rows: DataFrame, block_rows: int = 1000, task_rows: int = 20000) -> DataFrame:
     """Deal the rows of each ``bucket`` into blocks so that any two of them meet in exactly one pair of blocks.
 
