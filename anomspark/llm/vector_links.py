@@ -48,8 +48,9 @@ def fit_codebooks(vectors: DataFrame, cells_each: int, min_cosine: float, recall
     sample = cut(vectors.orderBy(F.xxhash64("id")).limit(sample_rows).select("id", "vector"))
     x = _matrix(pa.array([row["vector"] for row in sample.select("vector").collect()], pa.list_(pa.float64())))
     half, books = max(1, x.shape[1] // 2), []
-    unit = sample.select(F.expr("transform(vector, v -> double(v))").alias("v")).withColumn(
-        "v", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (a, y) -> a + y * y)))"))
+    # Divided by the largest component first, so that no square of a tiny one vanishes.
+    unit = sample.select(F.expr("transform(vector, v -> double(v) / array_max(transform(vector, x -> abs(double(x)))))").alias(
+        "v")).withColumn("v", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (a, y) -> a + y * y)))"))
     for part in (F.slice("v", 1, half), F.slice("v", half + 1, x.shape[1])):
         if x.shape[1] == 1 and books:
             books.append(np.empty((1, 0)))
@@ -98,20 +99,44 @@ def _visits(first: np.ndarray, second: np.ndarray, reach: float) -> Iterator[tup
             yield int(i), int(j)
 
 
+def _visiting_blocks(rows: DataFrame, places: DataFrame, block_rows: int = 1000, task_rows: int = 20000) -> DataFrame:
+    """Like ``meeting_blocks``, but only visitors of a cell meet its own vectors, and neither meet among themselves.
+
+    A visitor is sent once for every block of the cell's own vectors, which is
+    once for most cells; those few are copied to all blocks of visitors.
+    ``places`` has the rows' ``bucket`` and ``home`` alone, to be counted.
+    """
+    own, visits = F.count_if("home"), F.count_if(~F.col("home"))
+    sizes = places.groupBy("bucket").agg(own.alias("own_size"), visits.alias("visits")).where("own_size > 0 and visits > 0").select(
+        "bucket", F.ceil(F.col("own_size") / block_rows).cast("int").alias("homes"),
+        F.ceil(F.col("visits") / (4 * block_rows)).cast("int").alias("guests"), (F.col("own_size") + F.col("visits")).alias("size"))
+    tasks = int((sizes.agg(F.sum("size")).first()[0] or 0) // task_rows) + 1
+    block = F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("guests"))).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.when(F.col("home"), F.col("guests")).otherwise(F.col("homes")) - 1))
+    placed = rows.join(sizes.drop("size"), "bucket").withColumn("block", block).withColumn("other", others)
+    # Blocks of visitors are numbered from -1 down, so that none bears the number of a block of the cell's own.
+    left = F.when(F.col("home"), -1 - F.col("other")).otherwise(-1 - F.col("block"))
+    right = F.when(F.col("home"), F.col("block")).otherwise(F.col("other"))
+    return (placed.withColumn("left", left).withColumn("right", right)
+            .withColumn("own", F.when(F.col("home"), F.col("right")).otherwise(F.col("left")))
+            .drop("homes", "guests", "block", "other")
+            .withColumn("task", F.pmod(F.xxhash64("bucket", "left", "right"), F.lit(tasks))))
+
+
 def _compare(min_cosine: float):
     """Links between the vectors of some pairs of blocks: their number for each, and stars that connect them."""
 
     def run(table: pa.Table) -> pa.Table:
         table, _, starts = groups_of(table)
         x, ids = _matrix(table["vector"]), table["id"].to_numpy()
-        weight, home, own = (table[c].to_numpy(zero_copy_only=False) for c in ("weight", "home", "own"))
+        weight, own = table["weight"].to_numpy(), table["own"].to_numpy()
         left, right = table["left"].to_numpy(), table["right"].to_numpy()
         links, a, b = np.zeros(len(ids), np.int64), [], []
         for lo, hi in zip(starts, [*starts[1:], len(ids)], strict=True):
             # Rows are sorted by their own block, the left one first.
             mid = lo + np.searchsorted(own[lo:hi], right[lo])
             top, low = (slice(lo, mid), slice(mid, hi)) if left[lo] != right[lo] else (slice(lo, hi),) * 2
-            near = (x[top] @ x[low].T >= min_cosine) & (home[top][:, None] | home[low][None, :])
+            near = (x[top] @ x[low].T >= min_cosine)
             if top == low:
                 np.fill_diagonal(near, False)
             links[top] += near @ weight[low]
@@ -159,28 +184,32 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     cells_each = max(1, min(1024, math.ceil(math.sqrt(distinct.count() / rows_per_cell))))
     books, reach = fit_codebooks(distinct, cells_each, min_cosine, recall)
 
-    schema = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("home", T.BooleanType()),
-                           *(distinct.schema[c] for c in ("id", "weight", "vector"))])
+    def placed(columns: list[str], visiting: bool = True) -> DataFrame:
+        """Vectors in their own cells and, if ``visiting``, in those around them, with some of their columns."""
+        schema = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("home", T.BooleanType()),
+                               *(distinct.schema[c] for c in columns)])
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000)):
                 first, second = _distances(_matrix(part.column("vector")), books)
                 homes = first.argmin(axis=1) * len(books[1]) + second.argmin(axis=1)
                 row, cell = [], []
                 for i, home in enumerate(homes):
                     # Two vectors meet in the cell with the lower number.
-                    found = [c for a, b in _visits(first[i], second[i], reach) if (c := a * len(books[1]) + b) < home]
+                    found = [c for a, b in _visits(first[i], second[i], reach) if (c := a * len(books[1]) + b) < home] if visiting else []
                     cell += [int(home), *found]
                     row += [i] * (len(found) + 1)
-                taken = part.take(pa.array(row, pa.int64()))
+                rows = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cell, pa.int64()), pa.array(np.array(cell) == homes[row]),
-                     *(taken.column(c) for c in ("id", "weight", "vector"))], names=schema.names)
+                     *(part.column(c).take(rows) for c in columns)], names=schema.names)
+
+        return distinct.select("id", "weight", "vector").mapInArrow(visit, schema)
 
-    placed = distinct.select("id", "weight", "vector").mapInArrow(visit, schema)
-    found = cut(meeting_blocks(placed).groupBy("task").applyInArrow(_compare(min_cosine), "id long, links long, other long"))
+    whole = ["id", "weight", "vector"]
+    compared = [blocks.drop("home").groupBy("task").applyInArrow(_compare(min_cosine), "id long, links long, other long")
+                for blocks in (meeting_blocks(placed(whole, visiting=False)), _visiting_blocks(placed(whole), placed([])))]
+    found = cut(compared[0].unionByName(compared[1]))
     groups = components(found.where("id <> other").select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     numbered = distinct.join(links, "id", "left").join(groups, "id", "left").select(

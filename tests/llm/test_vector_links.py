@@ -30,6 +30,17 @@ def test_links_match_all_pairs(spark):
     assert linked_vectors(df.where("false")).count() == 0
 
 
+def test_tiny_and_crowded_vectors_are_linked(spark):
+    rng = np.random.default_rng(9)
+    x = np.concatenate([rng.standard_normal((50, 8)) * 1e-200, rng.standard_normal((1, 8)) + 0.05 * rng.standard_normal((2600, 8))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in linked_vectors(df, rows_per_cell=400).collect()}
+    unit = x / np.abs(x).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert sum(got.values()) >= 0.999 * want.sum() and all(got[i] <= n for i, n in enumerate(want.tolist()))
+
+
 def test_links_are_found_where_vectors_vary_unevenly(spark):
     rng = np.random.default_rng(6)
     spread = 1 / np.arange(1, 129)
