@@ -42,10 +42,15 @@ def readings(text: Column) -> Column:
     return F.array(plain_tokens(text), template(text), template(text, any_place=True))
 
 
+def _hashed(tokens: str) -> str:
+    """Each token hashed once, however many windows it is in."""
+    return f"transform({tokens}, t -> xxhash64(t))"
+
+
 def _windows(lengths: list[int]) -> Column:
-    """Position of every window of ``lengths`` tokens, and its hashes in all readings."""
-    parts = [F.expr(f"""if(size(readings[0]) >= {n}, transform(sequence(0, size(readings[0]) - {n}), i -> struct(i as at,
-                        array_distinct(transform(readings, r -> xxhash64(slice(r, i + 1, {n})))) as hashes)),
+    """Position of every window of ``lengths`` tokens, and its hashes in all readings, from the hashes of their tokens."""
+    parts = [F.expr(f"""if(size(tokens[0]) >= {n}, transform(sequence(0, size(tokens[0]) - {n}), i -> struct(i as at,
+                        array_distinct(transform(tokens, r -> xxhash64(slice(r, i + 1, {n})))) as hashes)),
                         cast(array() as array<struct<at: int, hashes: array<bigint>>>))""") for n in lengths]
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
@@ -85,12 +90,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     wanted = cut(every.join(items, "templates").select("item_id", "readings", "length", F.explode(F.expr(
         "sequence(0, size(readings[0]) - length)")).alias("start")).select("*", F.explode(F.expr(
             "sequence(0, size(readings) - 1)")).alias("r")).where(useful).select(
-        "item_id", "start", "r", F.expr(f"xxhash64({part})").alias("hash")).distinct())
+        "item_id", "start", "r", F.expr(
+            f"xxhash64(slice({_hashed('readings[r]')}, start + 1, length))").alias("hash")).distinct())
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
 
     texts = texts_of(docs, id_col, text_col)
     windows = texts.select("doc_id", readings(F.col("text")).alias("readings")).select(
+        "doc_id", F.expr(f"transform(readings, r -> {_hashed('r')})").alias("tokens")).select(
         "doc_id", F.inline(_windows(lengths))).select("doc_id", "at", F.explode("hashes").alias("hash"))
     hits = windows.join(wanted, "hash")
     # The shift between both texts tells apart several copies of an item in one document.
