@@ -43,7 +43,8 @@ def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
     """One output row per row of ``texts``: its ``doc_id`` and the values ``function`` gives for its text.
 
     ``function`` takes an iterator of texts (null: empty) and yields one tuple
-    of values for each, in order.  It runs once for every Arrow batch.
+    of values for each, in order.  It runs once for every 1000 rows, so that
+    few texts and values are in memory at a time.
     """
     schema = T.StructType([texts.schema["doc_id"], *(T.StructField(name, kind) for name, kind in fields)])
 
@@ -51,7 +52,7 @@ def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
         from pyspark.sql.pandas.types import to_arrow_schema
 
         out = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             rows = list(function(text.as_py() or "" for text in batch.column("text")))
             values = list(zip(*rows, strict=True)) if rows else [[] for _ in fields]
             yield pa.RecordBatch.from_arrays(
