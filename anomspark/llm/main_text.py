@@ -21,8 +21,12 @@ HIDDEN = "script style noscript template iframe object svg canvas math textarea
 AROUND = "nav header footer aside form menu dialog button".split()
 _around = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|sidebar|menu|nav\w*|"
            r"breadcrumbs?|header|footer|comments?|respond|replies|share|social|related|newsletter|subscribe|widget)")
-# Names made up of these words alone: "cookie-notice", but not "no-sidebar".
-AROUND_NAMES = re.compile(rf"(?<!\S){_around}(?:[_-]+{_around})*(?!\S)", re.I)
+# Words that tell as part of any name: "site-footer" and "comment-list", but not "no-sidebar".
+_telling = (r"(?:ads?|advert\w*|banner|sponsor\w*|cookies?|consent|popup|modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
+            r"footer|comments?|replies|newsletter|subscribe|widget)")
+_without = "".join(rf"(?<!\b{word}[_-])" for word in ("no", "has", "with", "without", "hide"))
+# The other words tell only in names made up of such words: "share" and "social-share", but not "market-share".
+AROUND_NAMES = re.compile(rf"(?<!\S){_around}(?:[_-]+{_around})*(?!\S)|(?<![^\s_-]){_without}{_telling}(?![^\s_-])", re.I)
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Blocks other than paragraphs, beyond which a tag closes no paragraph and no inline element.
@@ -139,16 +143,22 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
 
     Text lengths are summed over windows of ``window`` blocks.  The text surges
     where a sum reaches ``surge`` characters, and dives where the sums fall to
-    nothing; what lies between is kept whole, short blocks included.  A block inside an article element counts as long.
-    A page that never surges is kept whole.
+    nothing; what lies between is kept whole, short blocks included.  A surge
+    inside an article element also brings back the blocks from the article's
+    beginning.  If no article of the page gets that far, the fullest window in
+    one counts as its surge.  A page that never surges is kept whole.
     """
     found = blocks(html, window)
-    lengths = np.array([max(len(text), surge * inside) if text else 0 for text, inside in found] + [0] * window)
+    inside = np.array([within for _, within in found] + [False], bool)
+    lengths = np.array([len(text) for text, _ in found] + [0] * window)
     sums = np.convolve(lengths, np.ones(window, int))[window - 1:len(lengths)]  # of each block and those behind it
+    least = np.where(inside, min(surge, max(1, sums[inside].max(initial=0))), surge)
     kept, start = np.zeros(len(found), bool), None
     for i, total in enumerate(sums):
-        if start is None and total >= surge:
+        if start is None and total >= least[i]:
             start = i
+            while start and inside[i] and inside[start - 1]:
+                start -= 1
         elif start is not None and not total:
             kept[start:i] = True
             start = None

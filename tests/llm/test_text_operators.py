@@ -256,6 +256,22 @@ def test_main_text_keeps_what_only_resembles_surroundings():
     assert main_text(f"<ul><li class=ad>Buy<li>One</ul>{text}") == f"One\n\n{whole}"
 
 
+@pytest.mark.parametrize("name", ["comment-list", "user-comments", "site-footer", "ad-slot", "top_banner", "main-nav"])
+def test_main_text_leaves_out_named_surroundings(name):
+    long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
+    around = f"<div class='box {name}'><p>{long}</p><p>{long}</p></div>"
+    assert main_text(f"{around}<article><p>{long}</p>{around}<p>End.</p></article>{around}") == f"{long.strip()}\n\nEnd."
+    assert main_text(f"<h1>Title</h1><p>{long}</p>{around}") == f"Title\n\n{long.strip()}"
+
+
+def test_main_text_follows_lengths_inside_articles():
+    long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
+    page = f"<p>Top</p><article><h1>A</h1><p>b</p><p>c</p><p>d</p><p>{long}</p></article><article><p>Teaser</p></article><p>Low</p>"
+    assert main_text(page) == f"A\n\nb\n\nc\n\nd\n\n{long.strip()}"
+    assert main_text("<p>Top</p><article><h1>A</h1><p>short one</p></article><p>Low</p>") == "A\n\nshort one"
+    assert main_text("<article></article><p>x</p>") == "x"
+
+
 def test_documents_with_repeated_ids_stay_once(spark):
     first, other, shared = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
     rows = [(1, first), (1, first), (1, first), (2, first), (3, shared), (4, f"{other} {shared}"), (4, f"{other} {shared}"),
