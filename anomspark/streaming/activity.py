@@ -143,7 +143,9 @@ def _update_user(span: float, weight: float):
         state.update((days, pages, sums, squares, varied, bursts))
         if had_bursts and not found:
             found.append((key[0], since, *[None] * 6))
-        yield pd.DataFrame(found, columns=CHANGE_SCHEMA.names).astype({"day": "Int64", "pages": "Int64"})
+        if found:
+            rows = pd.DataFrame(found, columns=CHANGE_SCHEMA.names)
+            yield rows.astype({"day": "Int64", "pages": "Int64", **dict.fromkeys(CHANGE_SCHEMA.names[4:], "float64")})
 
     return run
 
