@@ -2,46 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anomspark.llm.common import drop_newest, kept_in_worker, texts_of
+from anomspark.llm.common import texts_of
 
-KEPT_WORDS = 300_000
+# Texts of about this many bytes are hashed together; a longer text is taken alone.
+PIECE_BYTES = 1_000_000
+BLOCK_BYTES = 1 << 15
+IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered until there are ``KEPT_WORDS`` of them."""
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over the whole range, in place."""
+    x *= ODD
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(29)
+    return x
 
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
 
-        drop_newest(self, KEPT_WORDS)
-        self[word] = value = xxh64_intdigest(word)
-        return value
+# Values of all bytes at the first places of a word, which nearly all words end within.
+COMMON = _mixed(np.arange(64 << 8, dtype=np.uint64))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").split()
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, and where each text's words begin and end among them.
+
+    A word's hash is the sum of one random-looking value for each of its bytes
+    and their places, so whole blocks of text are hashed at once.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    solid = IN_WORD[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    first = offsets[offsets < len(data)]
+    begins[first] = solid[first]
+    starts = np.flatnonzero(begins)
+    hashes = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(data), BLOCK_BYTES):
+        high = min(low + BLOCK_BYTES, len(data))
+        i, j = max(np.searchsorted(starts, low, "right") - 1, 0), np.searchsorted(starts, high)
+        if i == j:
+            continue
+        # The first word may have begun in the block before.
+        here = np.maximum(starts[i:j], low)
+        place = np.arange(here[0], high) - np.repeat(starts[i:j], np.diff(here, append=high))
+        place <<= 8
+        place |= data[here[0]:high]
+        values = COMMON[place] if place.max() < len(COMMON) else _mixed(place.view(np.uint64))
+        values *= solid[here[0]:high]
+        hashes[i:j] += np.add.reduceat(values, here - here[0])
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hashes of the windows made of each ``left`` window and the ``right`` one that follows it."""
-    x = left * np.uint64(0x9E3779B97F4A7C15) ^ (right + (left >> np.uint64(29)))
+    x = left * ODD ^ (right + (left >> np.uint64(29)))
     x = x * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
-def window_hashes(words: list[bytes], length: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all windows of ``length`` words, by start, made by doubling and one overlapping step."""
-    known = kept_in_worker("word hashes", _WordHashes)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(words) < length:
-        return hashes[:0]
     reached = 1
     while reached < length:
         step = min(reached, length - reached)
@@ -51,30 +84,40 @@ def window_hashes(words: list[bytes], length: int) -> np.ndarray:
 
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbouring hashes."""
+    """Where the smallest of every ``width`` neighbouring hashes stands, the first one if equal."""
+    at = np.arange(len(hashes))
     reached = 1
     while reached < width:
         step = min(reached, width - reached)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        left, right = at[:-step], at[step:]
+        at = np.where(hashes[right] < hashes[left], right, left)
         reached += step
-    return hashes
+    return at
+
 
+def _full_windows(bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the windows that lie in one text, and the number of that text."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    start = np.arange(len(text))
+    whole = start + window <= bounds[1:][text]
+    return start[whole], text[whole]
 
-def _each(df: DataFrame, function, schema: str) -> DataFrame:
-    """Run ``function`` on the values of each row; it gives a record batch with any number of rows, or None."""
+
+def _by_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Run ``function`` on rows whose texts have about ``PIECE_BYTES`` together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+
         for batch in batches:
-            parts, rows = [], 0
-            for i in range(batch.num_rows):
-                if (part := function(*(column[i] for column in batch.columns))) is not None:
-                    parts.append(part)
-                    rows += part.num_rows
-                if parts and (rows > 200_000 or i == batch.num_rows - 1):
-                    yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
-                    parts, rows = [], 0
-            if parts:
-                yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+            ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+                if (result := function(batch.slice(start, end - start))) is not None:
+                    yield result
+                start = end
 
     return df.mapInArrow(run, schema)
 
@@ -122,64 +165,69 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Every step below reads the texts from this one exchange.
     texts = texts.repartition(partitions, "doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left")
 
-    def surviving(words: list[bytes], found, length: int) -> np.ndarray | None:
-        """Which full windows hold a repeated window of the level before."""
-        hashes = window_hashes(words, length)
-        return np.isin(_least(hashes, window - length + 1), np.asarray(found, np.int64).view(np.uint64))
-
     repeated = None
     for level, length in enumerate(lengths):
         before = lengths[level - 1] if level else None
         source = texts if repeated is None else _with_values(texts, repeated)
         source = source.where("is_copy is null" + (" and found is not null" if level else ""))
 
-        def look_up(doc_id, text, *found, length=length, before=before) -> pa.RecordBatch | None:
-            words = words_of(text.as_py())
-            if len(words) < window:
+        def look_up(piece: pa.RecordBatch, length=length, before=before) -> pa.RecordBatch | None:
+            words, bounds = word_hashes(piece.column("text"))
+            start, text = _full_windows(bounds, window)
+            if not len(start):
                 return None
+            if before:
+                # Only windows that hold a repeated window of the level before go on.
+                shorter = window_hashes(words, before)
+                found = piece.column("found").flatten().to_numpy().view(np.uint64)
+                held = np.isin(shorter[_least(shorter, window - before + 1)[start]], found)
+                start, text = start[held], text[held]
             hashes = window_hashes(words, length)
-            chosen = _least(hashes, window - length + 1)
-            if found:
-                chosen = chosen[surviving(words, found[0].values.to_numpy(), before)]
-            chosen = np.unique(chosen)
+            chosen = _least(hashes, window - length + 1)[start]
+            new = np.diff(chosen, prepend=-1) != 0
+            chosen, text = hashes[chosen[new]], text[new]
             # A window may also repeat inside its own document.
-            values, counts = np.unique(hashes, return_counts=True)
-            often = counts[np.searchsorted(values, chosen)] > 1
-            return pa.record_batch({"hash": chosen.view(np.int64), "doc_id": np.full(len(chosen), doc_id.as_py()),
-                                    "often": often})
+            _, one, counts = np.unique(chosen + text.astype(np.uint64) * ODD, return_index=True, return_counts=True)
+            return pa.record_batch({"hash": chosen[one].view(np.int64), "doc_id": piece.column("doc_id").cast(
+                pa.int64()).take(pa.array(text[one])), "often": counts > 1})
 
         columns = ["doc_id", "text"] + ["found"] * bool(level)
-        looked = _each(source.select(*columns), look_up, "hash long, doc_id long, often boolean")
+        looked = _by_pieces(source.select(*columns), look_up, "hash long, doc_id long, often boolean")
         shared = looked.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"),
                                             F.max("often").alias("within")).where("n > 1 or within")
         repeated = looked.join(shared, "hash")
         if length == window:
             # The first document that has a window keeps it, but for repeats inside itself.
-            repeated = repeated.where("doc_id > first")
+            repeated = repeated.where("doc_id > first or often").withColumn("hash", F.expr("if(doc_id > first, hash, null)"))
         repeated = repeated.select("doc_id", "hash")
 
-    def strip(doc_id, text, is_copy, found) -> pa.RecordBatch:
-        words = words_of(text.as_py())
-        n = len(words)
-        keep = np.ones(n, bool)
-        if n >= window and doc_id.is_valid:
-            if is_copy.as_py():
-                keep[:] = False
-            else:
-                hashes = window_hashes(words, window)
-                values, first = np.unique(hashes, return_index=True)
-                hidden = np.ones(len(hashes), bool)
-                hidden[first] = False
-                if found.is_valid:
-                    hidden |= np.isin(hashes, found.values.to_numpy().view(np.uint64))
-                edges = np.zeros(n + 1, np.int64)
-                edges[:len(hashes)] += hidden
-                edges[window:] -= hidden
-                keep = np.cumsum(edges)[:n] == 0
-        kept = b" ".join(words) if keep.all() else b" ".join(w for w, k in zip(words, keep, strict=True) if k)
-        return pa.record_batch({"doc_id": pa.array([doc_id.as_py()], pa.int64()), "n_words": [n],
-                                "n_removed": [n - int(keep.sum())], "kept": [kept.decode()]})
+    def strip(piece: pa.RecordBatch) -> pa.RecordBatch:
+        words = [text.split() for text in piece.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
+        lengths = np.array([len(w) for w in words])
+        removed = np.where(piece.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False) & (lengths >= window), lengths, 0)
+        kept = [b"" if gone else b" ".join(w) for w, gone in zip(words, removed, strict=True)]
+        # Documents without a list of repeated windows stay as they are.
+        listed = np.flatnonzero(piece.column("found").is_valid().to_numpy(zero_copy_only=False))
+        if len(listed):
+            some = piece.take(pa.array(listed))
+            hashes, bounds = word_hashes(some.column("text"))
+            start, text = _full_windows(bounds, window)
+            keys = window_hashes(hashes, window)[start] + text.astype(np.uint64) * ODD
+            found = some.column("found")
+            owner = np.repeat(np.arange(len(listed)), found.value_lengths().to_numpy()).astype(np.uint64)
+            hidden = np.isin(keys, found.flatten().to_numpy().view(np.uint64) + owner * ODD)
+            again = np.ones(len(keys), bool)
+            again[np.unique(keys, return_index=True)[1]] = False
+            start = start[hidden | again]
+            edges = np.bincount(start, minlength=len(hashes) + 1) - np.bincount(start + window, minlength=len(hashes) + 1)
+            keep = np.cumsum(edges)[:-1] == 0
+            for i, low, high in zip(listed, bounds[:-1], bounds[1:], strict=True):
+                if not (stay := keep[low:high]).all():
+                    removed[i] = high - low - np.count_nonzero(stay)
+                    kept[i] = b" ".join(compress(words[i], stay.tolist()))
+        return pa.record_batch({"doc_id": piece.column("doc_id").cast(pa.int64()), "n_words": lengths,
+                                "n_removed": removed, "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     source = _with_values(texts, repeated).select("doc_id", "text", "is_copy", "found")
     nameless = nameless.selectExpr("doc_id", "text", "false as is_copy", "cast(null as array<bigint>) as found")
-    return _each(source.unionByName(nameless), strip, "doc_id long, n_words long, n_removed long, kept string")
+    return _by_pieces(source.unionByName(nameless), strip, "doc_id long, n_words long, n_removed long, kept string")

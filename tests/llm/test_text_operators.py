@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from anomspark.llm.decontamination import leaked_items
 from anomspark.llm.fingerprints import near_duplicates, simhash
 from anomspark.llm.main_text import main_text, main_texts
 from anomspark.llm.packing import hilbert_keys, packed_sequences
-from anomspark.llm.passages import repeated_passages
+from anomspark.llm.passages import repeated_passages, word_hashes
 from anomspark.llm.sharding import balanced_shards, place
 from anomspark.llm.token_counts import token_counts
 from anomspark.llm.token_files import Codebook, code_lengths, read_token_files, write_token_files
@@ -82,6 +83,20 @@ def test_passages_match_a_plain_scan(docs, empty, texts, spark):
     assert repeated_passages(nameless).first()["n_removed"] == 0
 
 
+def test_words_have_one_hash_wherever_they_stand():
+    words = ["a", "b", "ab", "ba", "é", "x" * 100, "x" * 101, "y" * 70_000, "z" * 69_999 + "y", "\xa0"]
+    rng = random.Random(2)
+    texts = [None, "", " \n", *words, "  ".join(rng.choices(words, k=30)), " " * 40_000 + "ab\x0bba\t"]
+    hashes, bounds = word_hashes(pa.array(["left out", *texts])[1:])
+    seen = {}
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        split = (text or "").encode().split()
+        assert end - start == len(split)
+        for word, value in zip(split, hashes[start:end].tolist(), strict=True):
+            assert seen.setdefault(word, value) == value
+    assert len(seen) == len(set(seen.values())) == len(words)
+
+
 def test_leaks_are_found_with_other_values(spark, empty):
     items = spark.createDataFrame([
         (1, "A train with 12 wagons leaves Paris at 60 km per hour and carries 12 crates to the harbour"),
