@@ -11,7 +11,7 @@ TOKEN = r"[\p{L}\p{N}]+(?:[.,]\p{N}+)*"
 # Every digit behind the mark is replaced with the numbers, so no text holds a placeholder of its own.
 MARK = "\ue000"
 NUMBER, NAME, UNIT = (MARK + kind for kind in "012")
-TEMPLATE_TOKEN = rf"(?:{MARK}[012]|[\p{{L}}\p{{N}}])+(?:[.,](?:{NUMBER}|\p{{N}})+)*"
+TEMPLATE_TOKEN = rf"(?:[\p{{L}}\p{{N}}]++|{MARK}[012])++(?:[.,](?:\p{{N}}++|{NUMBER})++)*+"
 # Units of measure that may follow a number.
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles mg g kg lb lbs oz gram grams pound pounds "
          "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days "
@@ -27,9 +27,10 @@ def template(text: Column, any_place: bool = False) -> Column:
     token, so positions are those of the plain text.
     """
     numbers = F.regexp_replace(text, r"(?<!\p{L})\p{N}+(?:[.,]\p{N}+)*", NUMBER)
+    # Looking for the capital or the number first is quicker than looking behind every character.
     before = r"(?<![\p{L}\p{N}])" if any_place else r"(?<=[\p{L}\p{N},;] )"
-    names = F.regexp_replace(numbers, rf"{before}\p{{Lu}}\p{{L}}*", NAME)
-    units = F.regexp_replace(names, rf"(?<={NUMBER} ?)(?:{'|'.join(sorted(set(UNITS)))})\b", UNIT)
+    names = F.regexp_replace(numbers, rf"(?=\p{{Lu}}){before}\p{{L}}+", NAME)
+    units = F.regexp_replace(names, rf"{NUMBER}( ?)(?:{'|'.join(sorted(set(UNITS)))})\b", f"{NUMBER}$1{UNIT}")
     return F.regexp_extract_all(F.lower(units), F.lit(TEMPLATE_TOKEN), F.lit(0))
 
 
@@ -47,12 +48,24 @@ def _hashed(tokens: str) -> str:
     return f"transform({tokens}, t -> xxhash64(t))"
 
 
-def _windows(lengths: list[int]) -> Column:
-    """Position of every window of ``lengths`` tokens, and its hashes in all readings, from the hashes of their tokens."""
-    parts = [F.expr(f"""if(size(tokens[0]) >= {n}, transform(sequence(0, size(tokens[0]) - {n}), i -> struct(i as at,
-                        array_distinct(transform(tokens, r -> xxhash64(slice(r, i + 1, {n})))) as hashes)),
-                        cast(array() as array<struct<at: int, hashes: array<bigint>>>))""") for n in lengths]
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Position and ``hash`` of every window of ``lengths`` tokens in all readings of each text.
+
+    Each token is hashed once, and a window from the hashes of its tokens.  A
+    window that two readings share may be left out of the later one.
+    """
+    names = ["plain", "few_names", "all_names"]
+    tokens = texts.select("doc_id", readings(F.col("text")).alias("readings")).select(
+        "doc_id", *(F.expr(_hashed(f"readings[{r}]")).alias(name) for r, name in enumerate(names)))
+    # An outer explode keeps Spark from reading every text a second time to filter the short ones.
+    starts = F.expr(f"if(size(plain) >= {lengths[0]}, sequence(0, size(plain) - {lengths[0]}), cast(array() as array<int>))")
+    placed = tokens.select("*", F.explode_outer(starts).alias("at"))
+    hashes = {f"{name}_{n}": f"if(at + {n} <= size({name}), xxhash64({', '.join(f'get({name}, at + {i})' for i in range(n))}), null)"
+              for n in lengths for name in names}
+    hashed = placed.select("doc_id", "at", *(F.expr(value).alias(name) for name, value in hashes.items()))
+    different = [value for n in lengths for value in (
+        f"plain_{n}", f"nullif(few_names_{n}, plain_{n})", f"nullif(all_names_{n}, few_names_{n})")]
+    return hashed.select("doc_id", "at", F.explode(F.expr(f"array({', '.join(different)})")).alias("hash")).where("hash is not null")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -96,10 +109,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         wanted = F.broadcast(wanted)
 
     texts = texts_of(docs, id_col, text_col)
-    windows = texts.select("doc_id", readings(F.col("text")).alias("readings")).select(
-        "doc_id", F.expr(f"transform(readings, r -> {_hashed('r')})").alias("tokens")).select(
-        "doc_id", F.inline(_windows(lengths))).select("doc_id", "at", F.explode("hashes").alias("hash"))
-    hits = windows.join(wanted, "hash")
+    hits = _windows(texts, lengths).join(wanted, "hash")
     # The shift between both texts tells apart several copies of an item in one document.
     runs = hits.groupBy("doc_id", "item_id", "r", (F.col("at") - F.col("start")).alias("shift")).agg(
         F.collect_set("start").alias("starts")).join(items, "item_id")
