@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,7 @@ def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        free_other_stages()
         out = to_arrow_schema(schema)
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             rows = list(function(text.as_py() or "" for text in batch.column("text")))
@@ -65,11 +67,19 @@ def map_texts(texts: DataFrame, fields: list[tuple[str, T.DataType]],
 _kept: dict = {}
 
 
+def free_other_stages() -> None:
+    """Let go of what a Python worker kept for the tasks of another stage, as it may never be asked for again."""
+    stage = TaskContext.get().stageId()
+    if _kept and _kept["stage"] != stage:
+        _kept.clear()
+
+
 def kept_in_worker(key, make: Callable[[], object]):
-    """An object that a Python worker makes once and keeps for its later tasks, until another one is asked for."""
+    """An object that a Python worker makes once and keeps for later tasks of the stage, until another one is asked for."""
     if key not in _kept:
         _kept.clear()
         _kept[key] = make()
+    _kept["stage"] = TaskContext.get().stageId()
     return _kept[key]
 
 

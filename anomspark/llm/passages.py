@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anomspark.llm.common import texts_of
+from anomspark.llm.common import free_other_stages, texts_of
 
 # Texts of about this many bytes are hashed together; a longer text is taken alone.
 PIECE_BYTES = 1_000_000
@@ -109,6 +109,7 @@ def _by_pieces(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.compute as pc
 
+        free_other_stages()
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
             start = 0
