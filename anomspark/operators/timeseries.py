@@ -80,33 +80,35 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], bucket: str, value: str) -
 
 
 def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str, span: float,
-               mean_col: str = "midband", std_col: str = "std", constant_col: str | None = None) -> DataFrame:
+               mean_col: str = "midband", std_col: str = "std", constant_col: str | None = None,
+               fill: bool = False) -> DataFrame:
     """Add EW mean and bias-corrected EW deviation at every row of ``series``.
 
     ``series`` holds one row per observed ``(keys, bucket)``; buckets not present
     between a series' first bucket and a row count as zero.  The result has a
-    row for each input row only, so callers wanting every step gap-fill first.
+    row for each input row, and with ``fill`` also a zero row for every missing
+    bucket between a series' first and last.  Those rows follow from the
+    observed row before them, so only observed rows are sorted and held.
     ``constant_col`` names a column telling whether all steps so far are equal.
     """
     r = ew_ratio(span)
     k = block_length(span)
     keys = list(keys)
     part = keys if keys else []
-    first = F.min(bucket).over(Window.partitionBy(*part))
-    staged = series.withColumn("_i", (F.col(bucket) - first).cast("long"))
-    staged = staged.withColumn("_blk", F.floor(F.col("_i") / F.lit(k))).withColumn(
-        "_j", F.col("_i") - F.col("_blk") * F.lit(k))
+    staged = series.withColumn("_blk", F.floor(F.col(bucket) / F.lit(k))).withColumn(
+        "_j", F.col(bucket) - F.col("_blk") * F.lit(k))
     x = F.col(value).cast("double")
     j = F.col("_j").cast("double")
-    i = F.col("_i").cast("double")
     rr = F.lit(r)
 
-    in_block = (Window.partitionBy(*part, "_blk").orderBy("_i")
+    # The first window has the finest order; the others are content with it, so rows are sorted once.
+    ordered = Window.partitionBy(*part).orderBy("_blk", bucket)
+    history = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumn("_i", (F.col(bucket) - F.first(bucket).over(history)).cast("long"))
+    in_block = (Window.partitionBy(*part, "_blk").orderBy(bucket)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_block = Window.partitionBy(*part, "_blk")
     blocks_before = Window.partitionBy(*part).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
-    history = (Window.partitionBy(*part).orderBy("_blk", "_i")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     scaled = F.pow(rr, -j)
     to_block_end = F.pow(rr, F.lit(k - 1) - j)
@@ -121,35 +123,56 @@ def ew_moments(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
         "_mn": F.min(x).over(history),
         "_mx": F.max(x).over(history),
         "_n": F.count(F.lit(1)).over(history),
+        "_next": F.lead(bucket).over(ordered) if fill else F.lit(None),
     }
     staged = staged.withColumns(cols)
     back = F.pow(rr, j + 1 + F.coalesce(k * (F.col("_blk") - F.col("_p._blk") - 1), F.lit(0)))
-    swx = F.col("_a1") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s1"), F.lit(0.0))
-    swxx = F.col("_a2") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s2"), F.lit(0.0))
+    staged = staged.withColumns({
+        "_swx": F.col("_a1") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s1"), F.lit(0.0)),
+        "_swxx": F.col("_a2") * F.pow(rr, j) + back * F.coalesce(F.col("_p.s2"), F.lit(0.0)),
+        "_same": (F.col("_mn") == F.col("_mx")) & ((F.col("_n") == F.col("_i") + 1) | (F.col("_mx") == 0)),
+    })
+    if fill:
+        staged = _with_gaps(staged, bucket, value, r)
+    i = F.col("_i").cast("double")
     sw = (F.lit(1.0) - F.pow(rr, i + 1)) / F.lit(1.0 - r) if r > 0 else F.lit(1.0)
     sww = (F.lit(1.0) - F.pow(rr, 2 * (i + 1))) / F.lit(1.0 - r * r) if r > 0 else F.lit(1.0)
-    mean = swx / sw
-    var_biased = F.greatest(swxx / sw - mean * mean, F.lit(0.0))
-    constant = (F.col("_mn") == F.col("_mx")) & ((F.col("_n") == F.col("_i") + 1) | (F.col("_mx") == 0))
+    mean = F.col("_swx") / sw
+    var_biased = F.greatest(F.col("_swxx") / sw - mean * mean, F.lit(0.0))
     std = (F.when(F.col("_i") == 0, F.lit(None).cast("double"))
-           .when(constant, F.lit(0.0))
+           .when(F.col("_same"), F.lit(0.0))
            .otherwise(F.sqrt(var_biased * sw * sw / (sw * sw - sww))))
     out = staged.withColumn(mean_col, mean).withColumn(std_col, std)
     if constant_col:
-        out = out.withColumn(constant_col, (F.col("_i") == 0) | constant)
-    return out.drop("_i", "_blk", "_j", "_a1", "_a2", "_p", "_sums", "_mn", "_mx", "_n")
+        out = out.withColumn(constant_col, (F.col("_i") == 0) | F.col("_same"))
+    return out.drop("_i", "_blk", "_j", "_a1", "_a2", "_p", "_sums", "_mn", "_mx", "_n", "_next", "_swx", "_swxx", "_same")
+
+
+def _with_gaps(staged: DataFrame, bucket: str, value: str, r: float) -> DataFrame:
+    """Repeat each observed row of :func:`ew_moments` up to the next one; zeros only let the weighted sums decay."""
+    steps = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_next") - F.col(bucket) - 1, F.lit(0)).cast("long"))
+    rows = staged.select("*", F.explode(steps).alias("_gap"))
+    observed, decay = F.col("_gap") == 0, F.pow(F.lit(r), F.col("_gap").cast("double"))
+    return rows.withColumns({
+        bucket: F.col(bucket) + F.col("_gap"),
+        value: F.when(observed, F.col(value)).otherwise(F.lit(0)),
+        "_i": F.col("_i") + F.col("_gap"),
+        "_swx": F.col("_swx") * decay,
+        "_swxx": F.col("_swxx") * decay,
+        "_same": F.when(observed, F.col("_same")).otherwise((F.col("_mn") == 0) & (F.col("_mx") == 0)),
+    }).drop("_gap")
 
 
 def bollinger(series: DataFrame, keys: Sequence[str], bucket: str, value: str,
-              span: float = 30, weight: float = 3.0) -> DataFrame:
-    """EW Bollinger bands: ``midband``, ``ub``, ``lb`` and ``pct_b`` per row.
+              span: float = 30, weight: float = 3.0, fill: bool = False) -> DataFrame:
+    """EW Bollinger bands: ``midband``, ``ub``, ``lb`` and ``pct_b`` per row, with ``fill`` also per missing bucket.
 
     ``pct_b = (x - lb) / (ub - lb)`` is null while all steps so far are equal.
     In a long run of zeros it tends to 0.5, also once the deviation is too
     small for a double.
     The band includes the point being scored, as in the usual definition.
     """
-    m = ew_moments(series, keys, bucket, value, span, "midband", "_std", "_constant")
+    m = ew_moments(series, keys, bucket, value, span, "midband", "_std", "_constant", fill)
     std = F.col("_std")
     ub = F.col("midband") + F.lit(weight) * std
     lb = F.col("midband") - F.lit(weight) * std

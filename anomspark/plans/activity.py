@@ -67,8 +67,8 @@ def _band_columns(df: DataFrame, keys: list[str], time_col: str, time_expr) -> D
 
 def user_band_table(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
     """Per user and gap-filled day: pages, EW midband, bands and percent-b."""
-    filled = ts.fill_gaps(_daily_counts(valid_views(spark, data_dir), ["user_id"]), ["user_id"], "bucket", "pages")
-    bands = ts.bollinger(filled, ["user_id"], "bucket", "pages", span, weight)
+    counts = _daily_counts(valid_views(spark, data_dir), ["user_id"])
+    bands = ts.bollinger(counts, ["user_id"], "bucket", "pages", span, weight, fill=True)
     return _band_columns(bands, ["user_id"], "date", ts.bucket_to_date)
 
 
@@ -81,15 +81,15 @@ def user_daily_bursts(spark: SparkSession, data_dir: str, span: float = 30, weig
 
 def user_hourly_band_table(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
     """Per user and gap-filled hour: pages, EW midband, bands and percent-b, to chart a user's day."""
-    filled = ts.fill_gaps(_hourly_counts(valid_views(spark, data_dir), ["user_id"]), ["user_id"], "bucket", "pages")
-    bands = ts.bollinger(filled, ["user_id"], "bucket", "pages", span, weight)
+    counts = _hourly_counts(valid_views(spark, data_dir), ["user_id"])
+    bands = ts.bollinger(counts, ["user_id"], "bucket", "pages", span, weight, fill=True)
     return _band_columns(bands, ["user_id"], "hour", ts.bucket_to_hour)
 
 
 def activity_cohort_daily_counts(spark: SparkSession, data_dir: str, span: float = 30, weight: float = 3.5) -> DataFrame:
     """Per cohort and gap-filled day: pages, EW midband, bands and percent-b; views without a cohort are one group."""
-    filled = ts.fill_gaps(_daily_counts(valid_views(spark, data_dir), ["cohort_id"]), ["cohort_id"], "bucket", "pages")
-    bands = ts.bollinger(filled, ["cohort_id"], "bucket", "pages", span, weight)
+    counts = _daily_counts(valid_views(spark, data_dir), ["cohort_id"])
+    bands = ts.bollinger(counts, ["cohort_id"], "bucket", "pages", span, weight, fill=True)
     return _band_columns(bands, ["cohort_id"], "date", ts.bucket_to_date)
 
 

@@ -181,3 +181,18 @@ def test_boxplots_split_values_at_the_fences(spark):
     a = got["a"]
     assert (a.q25, a.q50, a.q75, a.whisker_low, a.whisker_high, a.low_outliers, a.high_outliers) == (1.5, 3, 4.5, 1, 5, 1, 1)
     assert (got["b"]["count"], got["b"].whisker_low, got["b"].low_outliers) == (1, 7.0, 0)
+
+
+def test_filled_bands_equal_those_of_a_filled_series(spark):
+    # Made-up counts: a long silence, a series that starts with zeros, one that never changes, and rows without a user.
+    rows = [(1, 5, 2), (1, 6, 9), (1, 900, 4), (1, 903, 4), (2, -3, 0), (2, 4, 0), (2, 6, 7), (3, 1, 3), (3, 2, 3), (None, 1, 1), (None, 4, 2)]
+    counts = spark.createDataFrame(rows, "user long, hour long, n long")
+    got = ts.bollinger(counts, ["user"], "hour", "n", 30, 3.5, fill=True).toPandas().sort_values(["user", "hour"])
+    want = ts.bollinger(ts.fill_gaps(counts, ["user"], "hour", "n"), ["user"], "hour", "n", 30, 3.5).toPandas()
+    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.sort_values(["user", "hour"]).reset_index(drop=True), atol=1e-9)
+
+
+def test_bands_of_every_hour_sort_observed_hours_only(spark, sf_small):
+    plan = A.user_hourly_band_table(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "Window" not in above and "Sort" not in above and plan.count("Sort [") == 1
