@@ -22,6 +22,8 @@ from anomspark.llm.common import cut, drop_newest, kept_in_worker, map_texts, te
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 SEPARATORS = " .-_*'~"
+# Signs around a word that can only be punctuation.
+PUNCTUATION = ".,;:?\"'"
 KEPT_WORDS = 300_000
 
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
@@ -75,6 +77,12 @@ def restore(word: str, model: dict[tuple[str, str], float]) -> str:
     unseen = -14.0
     read, paths = [], {" ": (0.0, "")}
     for i, char in enumerate(word):
+        if len(paths) == 1 and char.isalpha() and not (i and word[i - 1] == char):
+            # One path and one way to go on: nothing to search.
+            (last, (score, _)), = paths.items()
+            read.append(char)
+            paths = {char: (score + model.get((last, char), unseen), "")}
+            continue
         options = [(letter, -1.0) for letter in LOOKALIKES.get(char, "")]
         if char in SEPARATORS:
             options += [("", -0.5), (" ", -2.0)]
@@ -108,10 +116,15 @@ class _Readings(dict):
     def __init__(self, model: dict[tuple[str, str], float], known: frozenset[str] | None = None):
         super().__init__()
         self.model, self.known = model, known
+        self.known_starts = None if known is None else {f[:3] for f in known}
 
     def readings(self, word: str) -> Iterator[str]:
         """What a word may say: signs at its edges are punctuation or letters, doubled letters are meant or not."""
         word = word.lower()
+        plain = word.strip(PUNCTUATION)
+        if plain.isalpha() and not _twice.search(plain):
+            yield plain
+            return
         plain = _edges.sub("", word)
         start = word.find(plain) if plain else len(word)
         before, after = _signs_before.search(word[:start])[0], _signs_after.match(word[start + len(plain):])[0]
@@ -128,6 +141,8 @@ class _Readings(dict):
     def __missing__(self, word: str) -> tuple[str, ...]:
         found = []
         for part in {part: None for reading in self.readings(word) for part in reading.split()}:
+            if self.known_starts is not None and f"{part}$"[:3] not in self.known_starts:
+                continue
             found.append(part + "$")
             found += [part[:n] for n in range(3, min(len(part), 8) + 1)]
         if self.known is not None:

@@ -249,6 +249,17 @@ def test_signs_at_edges_and_doubled_letters_are_read():
         assert word + "$" in readings.of(text)
 
 
+def test_plain_words_are_not_searched_for_disguises(monkeypatch):
+    def fail(word, model):
+        raise AssertionError(word)
+
+    monkeypatch.setattr("anomspark.llm.toxicity.restore", fail)
+    monkeypatch.setattr("anomspark.llm.toxicity._edges", None)
+    every, some = _Readings({}), frozenset({"ab$", "wor", "words$"})
+    assert every['"Words,'] == ("words$", "wor", "word", "words")
+    assert [_Readings({}, some)[w] for w in ("Ab.", "words", "wo", "other")] == [("ab$",), ("words$", "wor"), (), ()]
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     long = "A sentence that goes on for a while, so that it counts as text of the page. " * 2
     page = (f"<html><title>T</title><nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div><article><h1>Title</h1><p>{long}"
