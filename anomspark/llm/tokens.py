@@ -16,39 +16,37 @@ from anomspark.llm.common import drop_newest, kept_in_worker
 SPACE = "\t-\r \x85\xa0  -     　"
 _two_spaces = re.compile(f"[{SPACE}][{SPACE}]")
 _pieces = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 
 
 # The printable character that stands for each byte in the vocabularies: itself if printable, else one from 256 up.
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: b for b in _printable} | {
     b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_printable)))}
-
-
-class _Parts(dict):
-    """Ids of the parts that the tokenizer splits words into, from the library's model alone."""
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenize = tokenizer.model.tokenize
-
-    def __missing__(self, part: str) -> bytes:
-        ids = [token.id for token in self.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
-        drop_newest(self, KEPT_WORDS)
-        self[part] = value = struct.pack(f"<{len(ids)}I", *ids)
-        return value
+SPACE_CHARACTER = chr(BYTE_CHARACTERS[ord(" ")])
 
 
 class _Words(dict):
-    """Ids of words, put together from their parts, which other words may share."""
+    """Ids of words, and of the parts that the tokenizer splits them into, which other words may share."""
 
-    def __init__(self, parts: _Parts, split: Callable[[str | bytes], list[str]]):
+    def __init__(self, tokenizer, split: Callable[[str | bytes], list[str]]):
         super().__init__()
-        self.parts, self.split = parts, split
+        self.tokenize, self.split = tokenizer.model.tokenize, split
+
+    def _part(self, part: str) -> bytes:
+        """Ids of one part, from the library's model alone."""
+        if part.isascii() and part.isprintable():
+            shown = part.replace(" ", SPACE_CHARACTER)
+        else:
+            shown = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [token.id for token in self.tokenize(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str | bytes) -> bytes:
-        value = b"".join([self.parts[part] for part in self.split(word)])
-        drop_newest(self, KEPT_WORDS)
+        parts = self.split(word)
+        value = self._part(word) if parts == [word] else b"".join([self[part] for part in parts])
+        if len(self) > KEPT_WORDS:
+            drop_newest(self, KEPT_WORDS)
         self[word] = value
         return value
 
@@ -78,13 +76,15 @@ class WordEncoder:
         def unchanged(word: str) -> list[str]:
             return [word] if word[1:].isalpha() and word[0] == " " else split(word)
 
-        def lowered(word: bytes) -> list[str]:
+        def lowered(word: str | bytes) -> list[str]:
+            if isinstance(word, str):
+                return [word]  # a part of a word
             if word.isascii():
                 return [word.decode().lower()] if word.isalpha() else split(word.decode().lower())
             # Letter by letter, as the library does: a final sigma stays like any other.
             return split("".join(map(str.lower, unicodedata.normalize("NFC", word.decode()))))
 
-        self.words = _Words(_Parts(self.tokenizer), unchanged if self.keeps_space else lowered)
+        self.words = _Words(self.tokenizer, unchanged if self.keeps_space else lowered)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

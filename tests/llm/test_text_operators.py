@@ -20,6 +20,7 @@ from anomspark.llm.passages import repeated_passages, word_hashes
 from anomspark.llm.sharding import balanced_shards, place
 from anomspark.llm.token_counts import token_counts
 from anomspark.llm.token_files import Codebook, code_lengths, read_token_files, write_token_files
+from anomspark.llm.tokens import WordEncoder, tokenizer_path
 from anomspark.llm.toxicity import _Readings, restore, toxicity_scores
 
 COLUMNS = "doc_id long, text string, bucket string, hash long, size int, id int"
@@ -202,6 +203,15 @@ def test_token_counts_equal_the_library(docs, empty, texts):
     assert token_counts(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_and_their_parts_are_kept_together(name):
+    encoder = WordEncoder(tokenizer_path(name))
+    for text in ("a word, a word", "word's\tworth 12 \u00fcber  \u00dcber,word", " ", "a\x7fb \u4f60\u597d!"):
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+    assert "," in encoder.words
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, empty, texts):
     rows = balanced_shards(docs, shards=2).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
