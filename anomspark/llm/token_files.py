@@ -114,8 +114,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, id_col: s
                 "doc_tokens": [[len(x) // 4 for x in held]], "plain": [pa.compress(b"".join(held), "zstd", asbytes=True)]})
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                held.append(encoder.encode(text.as_py() or "") + end)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text")), strict=True):
+                held.append(ids + end)
                 names.append(doc_id)
                 size += len(held[-1]) // 4
                 if size >= CHUNK_TOKENS:

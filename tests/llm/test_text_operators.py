@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from anomspark.llm import tokens
 from anomspark.llm.decontamination import leaked_items
 from anomspark.llm.fingerprints import near_duplicates, simhash
 from anomspark.llm.main_text import main_text, main_texts
@@ -212,6 +213,26 @@ def test_words_and_their_parts_are_kept_together(name):
     assert "," in encoder.words
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_are_encoded_like_each_alone(name, monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 5000)
+    encoder, rng = WordEncoder(tokenizer_path(name)), random.Random(4)
+    # Made-up texts of characters at which tokenizers split.
+    pieces = [*"ast'dm.,_-1\0", *"  \n\xa0\u3000\x85\x1c", "re", "'ll", "ve", "\r\n", "\u00e9", "e\u0301", "\u00b2", "\u4f60",
+              "\U0001f600", "\u0663", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5000)), None]
+    got = list(encoder.encode_all(pa.array(["left out 's", *texts])[1:]))
+    want = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
+def test_only_parts_of_words_are_kept():
+    encoder = WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+    list(encoder.encode_all(pa.array(["river, river. (river) river's\nriver", "river!"])))
+    assert len(encoder.words) == len(["river", ",", "\u0120river", ".", "\u0120(", ")", "'s", "\n", "!"])
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, empty, texts):
     rows = balanced_shards(docs, shards=2).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
